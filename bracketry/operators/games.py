@@ -21,39 +21,42 @@ FREE_THROW_POSSESSION_WEIGHT = 0.475
 TRUE_SHOOTING_FTA_WEIGHT = 0.44
 
 
-def _side(winner: bool, has_box: bool) -> F.Column:
-    own, opp = ("W", "L") if winner else ("L", "W")
-    fields = [
-        F.col(f"{own}TeamID").alias("TeamID"),
-        F.col(f"{opp}TeamID").alias("OppTeamID"),
-        F.lit(1 if winner else 0).alias("Win"),
-        F.col(f"{own}Score").alias("Score"),
-        F.col(f"{opp}Score").alias("OppScore"),
-        (F.col("WLoc") if winner else flip_venue("WLoc")).alias("Loc"),
-    ]
-    if has_box:
-        fields += [F.col(f"{own}{s}").alias(s) for s in BOX_STATS]
-        fields += [F.col(f"{opp}{s}").alias(f"Opp{s}") for s in BOX_STATS]
-    return F.struct(*fields)
-
-
 def team_game_unpivot(games: DataFrame) -> DataFrame:
     """Two rows per game, one from each team's side.
 
     Own values lose the ``W``/``L`` prefix, the other side's gain ``Opp``. ``Win`` is 1 for the
     winner's row. The loser's ``Loc`` swaps ``H`` and ``A``, keeps ``N`` and is NULL for any
     other value. Works on detailed results (with box counts) and on compact results.
+
+    Each game row is emitted twice by exploding a two-element literal array, and every output
+    column is its own ``CASE`` on the side flag, so column pruning still reaches the scan: a
+    report that needs four counts reads only those counts.
     """
     has_box = "WFGA" in games.columns
     has_ot = "NumOT" in games.columns
-    sides = F.inline(F.array(_side(True, has_box), _side(False, has_box)))
-    keep = GAME_KEYS + (["NumOT"] if has_ot else [])
-    unpivoted = games.select(*keep, sides)
-    ordered = GAME_KEYS + ["TeamID", "OppTeamID", "Win", "Score", "OppScore", "Loc"]
-    ordered += ["NumOT"] if has_ot else []
+    doubled = games.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("_winner"))
+    winner = F.col("_winner")
+
+    def own(stat: str) -> F.Column:
+        return F.when(winner, F.col(f"W{stat}")).otherwise(F.col(f"L{stat}"))
+
+    def opp(stat: str) -> F.Column:
+        return F.when(winner, F.col(f"L{stat}")).otherwise(F.col(f"W{stat}"))
+
+    cols = [F.col(c) for c in GAME_KEYS] + [
+        own("TeamID").alias("TeamID"),
+        opp("TeamID").alias("OppTeamID"),
+        winner.cast("int").alias("Win"),
+        own("Score").alias("Score"),
+        opp("Score").alias("OppScore"),
+        F.when(winner, F.col("WLoc")).otherwise(flip_venue("WLoc")).alias("Loc"),
+    ]
+    if has_ot:
+        cols.append(F.col("NumOT"))
     if has_box:
-        ordered += BOX_STATS + [f"Opp{s}" for s in BOX_STATS]
-    return unpivoted.select(*ordered)
+        cols += [own(s).alias(s) for s in BOX_STATS]
+        cols += [opp(s).alias(f"Opp{s}") for s in BOX_STATS]
+    return doubled.select(*cols)
 
 
 def game_context_flags(team_games: DataFrame) -> DataFrame:
