@@ -2,7 +2,8 @@
 
 The tables are expected as views under their own names. Tests run these statements in DuckDB
 and compare them with the Spark reports row for row. Doubles are rounded to six places, as the
-reports round them. DuckDB notes: ``/`` on integers is true division, ``ln`` is the natural
+reports round them: first to 12 places as a DECIMAL, then to 6, so that a value a few ulps
+either side of a 7th-decimal tie rounds the same way in both engines. DuckDB notes: ``/`` on integers is true division, ``ln`` is the natural
 log, and sums of integers are HUGEINT, so they are cast to BIGINT.
 """
 
@@ -65,7 +66,7 @@ K = "League, Season, TeamID"
 
 
 def _r(expr: str, name: str) -> str:
-    return f"round(CAST({expr} AS DOUBLE), 6) AS {name}"
+    return f"round(CAST(CAST({expr} AS DOUBLE) AS DECIMAL(38, 12)), 6)::DOUBLE AS {name}"
 
 
 TEAM_GAME_UNPIVOT_SQL = f"""WITH {TEAM_GAMES_CTE}
@@ -206,9 +207,9 @@ b AS (SELECT {", ".join(f"v.{c.strip()}" for c in group.split(","))},
 c AS (SELECT {group}, Bin, count(*) AS n FROM b GROUP BY ALL),
 grid AS (SELECT {g}, s.lo, s.hi, r.Bin FROM s, (SELECT range AS Bin FROM range(1, {bins} + 1)) r)
 SELECT {", ".join(f"grid.{c.strip()}" for c in group.split(","))}, CAST(grid.Bin AS INTEGER) AS Bin,
-  round(grid.lo + (grid.Bin - 1) * (grid.hi - grid.lo) / {bins}.0, 6) AS Lo,
-  round(CASE WHEN grid.Bin = {bins} THEN grid.hi
-             ELSE grid.lo + grid.Bin * (grid.hi - grid.lo) / {bins}.0 END, 6) AS Hi,
+  round(CAST(grid.lo + (grid.Bin - 1) * (grid.hi - grid.lo) / {bins}.0 AS DECIMAL(38, 12)), 6)::DOUBLE AS Lo,
+  round(CAST(CASE WHEN grid.Bin = {bins} THEN grid.hi
+             ELSE grid.lo + grid.Bin * (grid.hi - grid.lo) / {bins}.0 END AS DECIMAL(38, 12)), 6)::DOUBLE AS Hi,
   coalesce(c.n, 0) AS {count_name}
 FROM grid LEFT JOIN c USING ({group}, Bin)"""
 
@@ -299,6 +300,136 @@ SELECT {K}, {_r("avg(Win)", "Last10WinPct")}, {_r("avg(ScoreDiff)", "Last10Margi
 FROM ranked WHERE Recency <= 10 GROUP BY {K}"""
 
 
+# Elo as a recursive fold: per league-season, a list of ratings (one slot per team that played)
+# is updated game by game in (DayNum, GameSeq) order. Use after ``WITH RECURSIVE``.
+ELO_CTE = f"""
+g AS (
+  SELECT League, Season, DayNum, GameSeq, WTeamID, LTeamID,
+         CAST(WScore - LScore AS DOUBLE) AS m,
+         CAST(CASE WHEN WLoc = 'H' THEN 70 WHEN WLoc = 'A' THEN -70 ELSE 0 END AS DOUBLE) AS h,
+         row_number() OVER (PARTITION BY League, Season ORDER BY DayNum, GameSeq) AS n
+  FROM regular_compact WHERE {VALID}),
+ids AS (
+  SELECT League, Season, list(DISTINCT t ORDER BY t) AS ids
+  FROM (SELECT League, Season, WTeamID AS t FROM g UNION ALL
+        SELECT League, Season, LTeamID FROM g)
+  GROUP BY League, Season),
+gi AS (
+  SELECT g.*, list_position(ids.ids, g.WTeamID) AS iw, list_position(ids.ids, g.LTeamID) AS il
+  FROM g JOIN ids USING (League, Season)),
+fold AS (
+  SELECT League, Season, 0 AS n, list_transform(ids, lambda x: CAST(1500 AS DOUBLE)) AS r,
+         NULL::DOUBLE AS rw, NULL::DOUBLE AS rl, NULL::DOUBLE AS d
+  FROM ids
+  UNION ALL
+  SELECT League, Season, n, list_transform(generate_series(1, len(r)),
+           lambda i: CASE WHEN i = iw THEN rw + d WHEN i = il THEN rl - d ELSE r[i] END),
+         rw, rl, d
+  FROM (
+    SELECT f.League, f.Season, gi.n, f.r, gi.iw, gi.il, f.r[gi.iw] AS rw, f.r[gi.il] AS rl,
+      CAST(20 AS DOUBLE) * ln(gi.m + 1) * CAST(2.2 AS DOUBLE)
+        / (CAST(0.001 AS DOUBLE) * (f.r[gi.iw] - f.r[gi.il]) + CAST(2.2 AS DOUBLE))
+        * (1 - 1 / (1 + pow(CAST(10 AS DOUBLE),
+                            -(f.r[gi.iw] + gi.h - f.r[gi.il]) / CAST(400 AS DOUBLE)))) AS d
+    FROM fold f JOIN gi ON gi.League = f.League AND gi.Season = f.Season AND gi.n = f.n + 1)
+),
+last AS (SELECT League, Season, max(n) AS n FROM fold GROUP BY League, Season),
+elo AS (
+  SELECT f.League, f.Season, u.TeamID, u.Elo
+  FROM fold f JOIN last USING (League, Season, n) JOIN ids USING (League, Season),
+       LATERAL (SELECT unnest(ids.ids) AS TeamID, unnest(f.r) AS Elo) u)"""
+
+# Feature rows (team-seasons with a valid box-score game) with WinPct and Elo.
+FEATURE_RATINGS_CTE = f"""{TEAM_GAMES_CTE},
+fr AS (SELECT {K}, avg(Win) AS WinPct FROM tg GROUP BY {K}),
+fe AS (SELECT fr.*, elo.Elo FROM fr LEFT JOIN elo USING (League, Season, TeamID))"""
+
+ELO_RATINGS_SQL = f"""WITH RECURSIVE {ELO_CTE}
+SELECT League, Season, TeamID, round(CAST(Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS Elo FROM elo"""
+
+ELO_GAME_TRAJECTORY_SQL = f"""WITH RECURSIVE {ELO_CTE}
+SELECT gi.League, gi.Season, gi.DayNum, gi.GameSeq, gi.WTeamID, gi.LTeamID,
+  round(CAST(f.rw AS DECIMAL(38, 12)), 6)::DOUBLE AS WEloBefore, round(CAST(f.rl AS DECIMAL(38, 12)), 6)::DOUBLE AS LEloBefore, round(CAST(f.d AS DECIMAL(38, 12)), 6)::DOUBLE AS Delta
+FROM fold f JOIN gi USING (League, Season, n)"""
+
+ELO_POWER_RANKING_SQL = f"""WITH RECURSIVE {ELO_CTE}
+SELECT League, Season, TeamID, round(CAST(Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS Elo,
+  CAST(rank() OVER (PARTITION BY League, Season ORDER BY Elo DESC) AS INTEGER) AS Rank
+FROM elo"""
+
+TOURNEY_UPSETS_SQL = f"""WITH RECURSIVE {ELO_CTE}
+SELECT t.League, t.Season, t.GameSeq, t.WTeamID, t.LTeamID, round(CAST(w.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS WElo,
+  round(CAST(l.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS LElo
+FROM tourney_compact t
+JOIN elo w ON w.League = t.League AND w.Season = t.Season AND w.TeamID = t.WTeamID
+JOIN elo l ON l.League = t.League AND l.Season = t.Season AND l.TeamID = t.LTeamID
+WHERE w.Elo < l.Elo"""
+
+_LABELLED = """m AS (
+  SELECT League, Season, GameSeq, least(WTeamID, LTeamID) AS Team1,
+         greatest(WTeamID, LTeamID) AS Team2, CAST(WTeamID < LTeamID AS INTEGER) AS Target
+  FROM tourney_compact
+  WHERE Season IS NOT NULL AND WTeamID IS NOT NULL AND LTeamID IS NOT NULL)"""
+
+_EXPECT = "1 / (1 + pow(CAST(10 AS DOUBLE), -({a} - {b}) / CAST(400 AS DOUBLE)))"
+
+TOURNEY_ELO_EXPECTATION_SQL = f"""WITH RECURSIVE {ELO_CTE}, {_LABELLED}
+SELECT m.League, m.Season, m.GameSeq, m.Team1, m.Team2, m.Target, round(CAST(a.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS Elo1,
+  round(CAST(b.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS Elo2, round(CAST({_EXPECT.format(a="a.Elo", b="b.Elo")} AS DECIMAL(38, 12)), 6)::DOUBLE AS P
+FROM m
+LEFT JOIN elo a ON a.League = m.League AND a.Season = m.Season AND a.TeamID = m.Team1
+LEFT JOIN elo b ON b.League = m.League AND b.Season = m.Season AND b.TeamID = m.Team2"""
+
+ELO_BRIER_SCORE_SQL = f"""WITH RECURSIVE {ELO_CTE}, {FEATURE_RATINGS_CTE}, {_LABELLED},
+p AS (
+  SELECT m.League, m.Target, {_EXPECT.format(a="a.Elo", b="b.Elo")} AS p
+  FROM m
+  JOIN fe a ON a.League = m.League AND a.Season = m.Season AND a.TeamID = m.Team1
+  JOIN fe b ON b.League = m.League AND b.Season = m.Season AND b.TeamID = m.Team2
+  WHERE a.Elo IS NOT NULL AND b.Elo IS NOT NULL)
+SELECT League, count(*) AS Games, round(CAST(avg(pow(p - Target, 2)) AS DECIMAL(38, 12)), 6)::DOUBLE AS Brier
+FROM p GROUP BY League"""
+
+_PAIR_COLS = """round(CAST(a.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS T1_Elo, round(CAST(b.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS T2_Elo, round(CAST(a.Elo - b.Elo AS DECIMAL(38, 12)), 6)::DOUBLE AS D_Elo,
+  round(CAST(a.WinPct AS DECIMAL(38, 12)), 6)::DOUBLE AS T1_WinPct, round(CAST(b.WinPct AS DECIMAL(38, 12)), 6)::DOUBLE AS T2_WinPct,
+  round(CAST(a.WinPct - b.WinPct AS DECIMAL(38, 12)), 6)::DOUBLE AS D_WinPct"""
+
+TOURNEY_MATCHUP_RATINGS_SQL = f"""WITH RECURSIVE {ELO_CTE}, {FEATURE_RATINGS_CTE}, {_LABELLED}
+SELECT m.League, m.Season, m.Team1, m.Team2, m.Target, {_PAIR_COLS}
+FROM m
+LEFT JOIN fe a ON a.League = m.League AND a.Season = m.Season AND a.TeamID = m.Team1
+LEFT JOIN fe b ON b.League = m.League AND b.Season = m.Season AND b.TeamID = m.Team2"""
+
+_REQUESTS = """r AS (
+  SELECT ID, CASE WHEN CAST(split_part(ID, '_', 2) AS BIGINT) < 3000 THEN 'M' ELSE 'W' END
+           AS League,
+         CAST(split_part(ID, '_', 1) AS INTEGER) AS Season,
+         CAST(split_part(ID, '_', 2) AS BIGINT) AS Team1,
+         CAST(split_part(ID, '_', 3) AS BIGINT) AS Team2
+  FROM matchup_requests)"""
+
+REQUEST_MATCHUP_RATINGS_SQL = f"""WITH RECURSIVE {ELO_CTE}, {FEATURE_RATINGS_CTE}, {_REQUESTS}
+SELECT r.ID, r.League, r.Season, r.Team1, r.Team2, {_PAIR_COLS}
+FROM r
+LEFT JOIN fe a ON a.League = r.League AND a.Season = r.Season AND a.TeamID = r.Team1
+LEFT JOIN fe b ON b.League = r.League AND b.Season = r.Season AND b.TeamID = r.Team2"""
+
+ELO_BASELINE_FORECAST_SQL = f"""WITH RECURSIVE {ELO_CTE}, {FEATURE_RATINGS_CTE}, {_REQUESTS},
+p AS (
+  SELECT r.ID, {_EXPECT.format(a="a.Elo", b="b.Elo")} AS p
+  FROM r
+  LEFT JOIN fe a ON a.League = r.League AND a.Season = r.Season AND a.TeamID = r.Team1
+  LEFT JOIN fe b ON b.League = r.League AND b.Season = r.Season AND b.TeamID = r.Team2)
+SELECT ID, round(CAST(CASE WHEN p < 0.02 THEN 0.02 WHEN p > 0.98 THEN 0.98 ELSE p END AS DECIMAL(38, 12)), 6)::DOUBLE AS Pred
+FROM p ORDER BY ID"""
+
+ELO_HISTOGRAM_SQL = _histogram_sql(
+    f"""WITH RECURSIVE {ELO_CTE}, {FEATURE_RATINGS_CTE},
+latest AS (SELECT League, max(Season) AS Season FROM fe GROUP BY League)
+SELECT League, Season, Elo AS x FROM fe JOIN latest USING (League, Season)
+WHERE Elo IS NOT NULL""", "League, Season", 30, "Teams")
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL for every report with an exact SQL statement."""
     return {
@@ -338,4 +469,15 @@ def oracle_queries() -> dict[str, str]:
         "streaming_recent_form": STREAMING_RECENT_FORM_SQL,
         "streaming_ranking_snapshot": RANKING_SNAPSHOT_SQL,
         "streaming_consensus_rank": CONSENSUS_RANK_SQL,
+        "elo_ratings": ELO_RATINGS_SQL,
+        "streaming_elo_ratings": ELO_RATINGS_SQL,
+        "elo_game_trajectory": ELO_GAME_TRAJECTORY_SQL,
+        "elo_power_ranking": ELO_POWER_RANKING_SQL,
+        "tourney_upsets": TOURNEY_UPSETS_SQL,
+        "tourney_elo_expectation": TOURNEY_ELO_EXPECTATION_SQL,
+        "elo_brier_score": ELO_BRIER_SCORE_SQL,
+        "tourney_matchup_ratings": TOURNEY_MATCHUP_RATINGS_SQL,
+        "request_matchup_ratings": REQUEST_MATCHUP_RATINGS_SQL,
+        "elo_baseline_forecast": ELO_BASELINE_FORECAST_SQL,
+        "elo_histogram": ELO_HISTOGRAM_SQL,
     }
