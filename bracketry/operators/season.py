@@ -115,17 +115,21 @@ def recent_form(team_games: DataFrame, n: int = 10, keys: list[str] = TEAM_SEASO
         *[F.avg(F.col(src)).cast("double").alias(name) for name, src in RECENT_FORM])
 
 
-def schedule_strength(team_games: DataFrame, keys: list[str] = TEAM_SEASON) -> DataFrame:
+def schedule_strength(team_games: DataFrame, keys: list[str] = TEAM_SEASON,
+                      records: DataFrame | None = None) -> DataFrame:
     """``SOS_WinPct``: mean over a team's games of the opponent's full-season win share.
 
     An opponent met twice counts twice, and its record includes the games against this team.
     Games are first counted per (team, opponent) pair, so the join with the opponents' records
-    sees one row per pair instead of one per game.
+    sees one row per pair instead of one per game. ``records`` (keys + ``WinPct``) can be passed
+    when the season summary is already computed, so the team-games are not aggregated twice.
     """
     league_season = [k for k in keys if k != "TeamID"]
-    records = team_games.groupBy(*keys).agg(F.avg("Win").alias("OppWinPct"))
+    if records is None:
+        records = team_games.groupBy(*keys).agg(F.avg("Win").alias("WinPct"))
     pairs = team_games.groupBy(*keys, "OppTeamID").agg(F.count("*").alias("Met"))
-    opp = records.withColumnRenamed("TeamID", "OppTeamID")
+    opp = records.select(*league_season, F.col("TeamID").alias("OppTeamID"),
+                         F.col("WinPct").alias("OppWinPct"))
     joined = pairs.join(opp, [*league_season, "OppTeamID"], "left")
     return joined.groupBy(*keys).agg(
         (F.sum(F.col("OppWinPct") * F.col("Met")) / F.sum(F.when(

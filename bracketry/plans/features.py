@@ -36,7 +36,7 @@ def build_team_features(detailed: DataFrame, compact: DataFrame,
     team_games = team_game_metrics(detailed)
     summary = team_season_summary(team_games)
     form = recent_form(team_games, recent_n)
-    sos = schedule_strength(team_games)
+    sos = schedule_strength(team_games, records=summary.select(*TEAM_SEASON, "WinPct"))
     ratings = elo_ratings(compact, elo)
     feats = (summary.join(form, TEAM_SEASON, "left")
              .join(sos, TEAM_SEASON, "left")

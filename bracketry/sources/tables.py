@@ -78,17 +78,15 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def reject_null_keys(df: DataFrame, name: str) -> DataFrame:
-    """Fail the job when a key column of ``name`` holds NULL; otherwise return ``df`` unchanged.
+    """Leave out rows of table ``name`` whose key columns hold NULL.
 
-    The check is a filter that keeps every row or raises, so it rides along with the scan and
-    costs no extra pass (a projected check would be pruned away when its column is unused).
+    Such rows cannot be joined or grouped reliably; the quarantine job lists the game rows
+    that are left out and why.
     """
-    keys = KEY_COLUMNS[name]
-    bad = F.lit(False)
-    for k in keys:
-        bad = bad | F.col(k).isNull()
-    guard = F.when(bad, F.raise_error(F.lit(f"NULL key column in table {name}")))
-    return df.filter(F.coalesce(guard.cast("boolean"), F.lit(True)))
+    cond = F.lit(True)
+    for k in KEY_COLUMNS[name]:
+        cond = cond & F.col(k).isNotNull()
+    return df.filter(cond)
 
 
 def is_valid_game() -> Column:

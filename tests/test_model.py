@@ -58,6 +58,16 @@ def test_small_forecast_end_to_end(spark, scratch_dir):
         os.path.join(folder, "matchup_requests.parquet")).collect()]
     assert sorted(ids) == sorted(requests)
     assert all(0.02 <= float(r[1]) <= 0.98 for r in rows[1:])
+    # Pred is higher on average when Team1 has the higher end-of-season Elo.
+    from pyspark.sql import functions as F
+
+    from bracketry.plans.rating_reports import request_matchup_ratings
+    elo = request_matchup_ratings(spark, folder).select("ID", "League", "D_Elo")
+    means = {(r["League"], r["up"]): r["p"] for r in result.predictions.join(elo, "ID")
+             .groupBy("League", (F.col("D_Elo") > 0).alias("up")).agg(F.avg("Pred").alias("p"))
+             .collect()}
+    for league in ("M", "W"):
+        assert means[(league, True)] > means[(league, False)]
     w = result.fits["W"]
     assert w.model is not None
     assert not any("OrdinalMeanRank" in c for c in w.inputs)

@@ -5,9 +5,6 @@ from __future__ import annotations
 import glob
 import os
 
-import pytest
-from pyspark.errors import PySparkException
-
 from bracketry.sources.tables import (read_predictions, read_table, reject_null_keys,
                                       write_predictions)
 from conftest import data_dir
@@ -26,12 +23,9 @@ def test_csv_with_permuted_columns_reads_the_same(spark, scratch_dir):
                                                                   key=repr)
 
 
-def test_null_key_is_rejected(spark):
-    df = spark.createDataFrame([(None, "M")], "GameSeq bigint, League string")
-    with pytest.raises(PySparkException):
-        reject_null_keys(df, "regular_compact").count()
-    ok = spark.createDataFrame([(1, "M")], "GameSeq bigint, League string")
-    assert reject_null_keys(ok, "regular_compact").count() == 1
+def test_rows_with_null_keys_are_rejected(spark):
+    df = spark.createDataFrame([(None, "M"), (1, None), (2, "W")], "GameSeq bigint, League string")
+    assert [r["GameSeq"] for r in reject_null_keys(df, "regular_compact").collect()] == [2]
 
 
 def test_prediction_file_is_one_sorted_csv(spark, scratch_dir):
