@@ -46,7 +46,7 @@ def _ordered_games(games: DataFrame) -> DataFrame:
             .sortWithinPartitions("League", "Season", "DayNum", "GameSeq"))
 
 
-def _make_fold(cfg: EloConfig, trajectory: bool):
+def _make_fold(cfg: EloConfig, trajectory: bool, keep_venue: bool = False):
     # Built as a closure so that executors need nothing but pandas to run it.
     k, base, hfa, scale = cfg.k, cfg.base, cfg.hfa, cfg.scale
 
@@ -94,7 +94,8 @@ def _make_fold(cfg: EloConfig, trajectory: bool):
                 ratings[l] = rl - delta
                 w_before[i], l_before[i], deltas[i] = rw, rl, delta
             if trajectory:
-                out = pdf[["League", "Season", "DayNum", "GameSeq", "WTeamID", "LTeamID"]].copy()
+                cols = ["League", "Season", "DayNum", "GameSeq", "WTeamID", "LTeamID"]
+                out = pdf[cols + (["Venue"] if keep_venue else [])].copy()
                 out["WEloBefore"] = w_before
                 out["LEloBefore"] = l_before
                 out["Delta"] = deltas
@@ -117,9 +118,29 @@ def elo_ratings(games: DataFrame, config: EloConfig = EloConfig()) -> DataFrame:
     return _ordered_games(games).mapInPandas(_make_fold(config, False), FINAL_SCHEMA)
 
 
-def elo_game_trajectory(games: DataFrame, config: EloConfig = EloConfig()) -> DataFrame:
-    """Per game: both teams' ratings just before it and the rating change it caused."""
-    return _ordered_games(games).mapInPandas(_make_fold(config, True), TRAJECTORY_SCHEMA)
+def elo_game_trajectory(games: DataFrame, config: EloConfig = EloConfig(),
+                        keep_venue: bool = False) -> DataFrame:
+    """Per game: both teams' ratings just before it and the rating change it caused.
+
+    With ``keep_venue`` the output also carries ``Venue``: +1 if the winner was at home, -1 if
+    away, 0 otherwise.
+    """
+    schema = TRAJECTORY_SCHEMA
+    if keep_venue:
+        schema = schema.replace("LTeamID bigint, ", "LTeamID bigint, Venue int, ")
+    return _ordered_games(games).mapInPandas(_make_fold(config, True, keep_venue), schema)
+
+
+def pregame_expectation(trajectory: DataFrame, config: EloConfig = EloConfig()) -> DataFrame:
+    """Per game of a trajectory with ``Venue``: the probability, as rated before the game, that
+    the lower team id wins (``P``), and whether it did (``Target``)."""
+    diff = (F.col("WEloBefore") + F.lit(config.hfa) * F.col("Venue") - F.col("LEloBefore"))
+    p_winner = elo_expectation(diff, config)
+    lower_won = F.col("WTeamID") < F.col("LTeamID")
+    return trajectory.select(
+        "League", "Season", "DayNum", "GameSeq",
+        F.when(lower_won, p_winner).otherwise(1.0 - p_winner).alias("P"),
+        lower_won.cast("int").alias("Target"))
 
 
 def elo_expectation(diff: F.Column, config: EloConfig = EloConfig()) -> F.Column:

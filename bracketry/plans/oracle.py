@@ -430,6 +430,19 @@ SELECT League, Season, Elo AS x FROM fe JOIN latest USING (League, Season)
 WHERE Elo IS NOT NULL""", "League, Season", 30, "Teams")
 
 
+ELO_CALIBRATION_SQL = f"""WITH RECURSIVE {ELO_CTE},
+pg AS (
+  SELECT gi.League,
+    CASE WHEN gi.WTeamID < gi.LTeamID THEN e ELSE 1 - e END AS P,
+    CAST(gi.WTeamID < gi.LTeamID AS INTEGER) AS Target
+  FROM fold f JOIN gi USING (League, Season, n),
+    LATERAL (SELECT {_EXPECT.format(a="f.rw + gi.h", b="f.rl")} AS e))
+SELECT League, CAST(least(floor(P * 10) + 1, 10) AS INTEGER) AS Bin, count(*) AS Games,
+  round(CAST(avg(P) AS DECIMAL(38, 12)), 6)::DOUBLE AS MeanProb,
+  round(CAST(avg(Target) AS DECIMAL(38, 12)), 6)::DOUBLE AS WinShare
+FROM pg GROUP BY ALL"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL for every report with an exact SQL statement."""
     return {
@@ -480,4 +493,5 @@ def oracle_queries() -> dict[str, str]:
         "request_matchup_ratings": REQUEST_MATCHUP_RATINGS_SQL,
         "elo_baseline_forecast": ELO_BASELINE_FORECAST_SQL,
         "elo_histogram": ELO_HISTOGRAM_SQL,
+        "elo_calibration": ELO_CALIBRATION_SQL,
     }

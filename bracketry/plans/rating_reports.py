@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from bracketry.functions.columns import clip
 from bracketry.operators.diagnostics import equal_width_histogram, latest_season
-from bracketry.operators.elo import EloConfig, elo_expectation, elo_game_trajectory, elo_ratings
+from bracketry.operators.elo import (EloConfig, elo_expectation, elo_game_trajectory,
+                                     elo_ratings, pregame_expectation)
 from bracketry.operators.games import team_game_unpivot
 from bracketry.operators.matchups import (canonical_matchups, pair_features, parse_matchup_id,
                                           route_league)
@@ -175,3 +176,21 @@ def elo_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame
     rows = latest_season(_feature_ratings(spark, folder))
     hist = equal_width_histogram(rows, "Elo", ["League", "Season"], bins, "Teams")
     return round_doubles(hist.select("League", "Season", "Bin", "Lo", "Hi", "Teams"))
+
+
+def elo_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Per league: how well pre-game Elo expectations match outcomes in the regular season.
+
+    Every valid game is seen from the lower team id; its pre-game probability (home advantage
+    included) falls into one of ``bins`` equal bins of [0, 1]. Per bin: games, mean predicted
+    probability and the share the lower id actually won. A calibrated rating has the two close.
+    """
+    traj = elo_game_trajectory(load_games(spark, folder, "regular_compact"), keep_venue=True)
+    pg = pregame_expectation(traj)
+    binned = pg.withColumn(
+        "Bin", F.least(F.floor(F.col("P") * bins) + 1, F.lit(bins)).cast("int"))
+    out = binned.groupBy("League", "Bin").agg(
+        F.count("*").alias("Games"),
+        F.avg("P").cast("double").alias("MeanProb"),
+        F.avg("Target").cast("double").alias("WinShare"))
+    return round_doubles(out)
