@@ -164,13 +164,19 @@ class ForecastResult:
 def run_forecast(spark: SparkSession, folder: str, out_path: str, work_path: str,
                  config: ModelConfig = ModelConfig(), leagues=FLAGSHIP_LEAGUES,
                  cutoffs: dict[str, int] = HOLDOUT_CUTOFFS) -> ForecastResult:
-    """Run the whole forecast and write ``out_path`` as one ``ID,Pred`` CSV sorted by ID."""
+    """Run the whole forecast and write ``out_path`` as one ``ID,Pred`` CSV sorted by ID.
+
+    The holdout report (League, Games, Brier) is logged and written as CSV to
+    ``{work_path}/holdout_brier``; the feature table stays in ``{work_path}/team_features``.
+    """
     inputs = prepare_inputs(spark, folder, work_path, leagues)
     fits = fit_leagues(inputs.matchups, config, leagues, cutoffs, validate=True)
-    scored = score_requests(fits, inputs.scoring)
-    preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))
-    write_predictions(preds, out_path)
     validation = spark.createDataFrame(
         [(f.league, f.valid_games, f.brier) for f in fits.values() if f.brier is not None],
         "League string, Games bigint, Brier double")
+    (validation.coalesce(1).write.mode("overwrite").option("header", True)
+     .csv(os.path.join(work_path, "holdout_brier")))
+    scored = score_requests(fits, inputs.scoring)
+    preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))
+    write_predictions(preds, out_path)
     return ForecastResult(preds, validation, fits)

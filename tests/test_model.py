@@ -47,6 +47,7 @@ def test_small_forecast_end_to_end(spark, scratch_dir):
     out = os.path.join(scratch_dir, "preds")
     result = run_forecast(spark, folder, out, os.path.join(scratch_dir, "work"),
                           ModelConfig(max_iter=15))
+    assert glob.glob(os.path.join(scratch_dir, "work", "holdout_brier", "*.csv"))
     files = glob.glob(os.path.join(out, "*.csv"))
     assert len(files) == 1
     with open(files[0]) as fh:
