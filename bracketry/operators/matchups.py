@@ -69,11 +69,15 @@ def pair_features(pairs: DataFrame, features: DataFrame, feature_cols: list[str]
     """Attach both teams' features as ``T1_*`` and ``T2_*`` and their differences ``D_*``.
 
     Two left joins on (League, Season, team): pairs without features keep their row with NULL
-    features. The feature table holds one row per team-season, so adaptive execution
-    broadcasts it when its measured size is under the broadcast threshold and falls back to a
-    sort-merge join otherwise. ``D_c`` is NULL when either side is.
+    features. ``D_c`` is NULL when either side is.
+
+    The feature table is first narrowed to the (League, Season) values the pairs mention (a
+    semi-join against their distinct league-seasons), so a forecast for one season joins one
+    season's teams. That narrowed table is usually small enough for adaptive execution to
+    broadcast it after measuring it; otherwise it stays a sort-merge join.
     """
     k = list(keys)
+    features = features.join(pairs.select(*k).distinct(), k, "left_semi")
     side1 = features.select(*k, F.col("TeamID").alias("Team1"),
                             *[F.col(c).alias(f"T1_{c}") for c in feature_cols])
     side2 = features.select(*k, F.col("TeamID").alias("Team2"),
