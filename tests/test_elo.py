@@ -14,6 +14,7 @@ from conftest import data_dir
 
 DDL = ("League string, Season int, DayNum int, GameSeq bigint, WTeamID bigint, "
        "LTeamID bigint, WScore int, LScore int, WLoc string")
+# Made-up games for the tests: three teams, one game a day.
 EXAMPLE = [("M", 2020, 1, 1, 1101, 1102, 70, 60, "H"),
            ("M", 2020, 2, 2, 1103, 1101, 65, 60, "A"),
            ("M", 2020, 3, 3, 1102, 1103, 61, 60, "N")]

@@ -13,6 +13,7 @@ STATS = ["FGM", "FGA", "FGM3", "FGA3", "FTM", "FTA", "OR", "DR", "Ast", "TO", "S
 
 
 def game(spark, w: dict, lo: dict, wloc="N", wscore=80, lscore=70, seq=1):
+    """One made-up detailed game between teams 1101 and 1102, built for these tests."""
     row = {"GameSeq": seq, "League": "M", "Season": 2020, "DayNum": 10, "WTeamID": 1101,
            "WScore": wscore, "LTeamID": 1102, "LScore": lscore, "WLoc": wloc, "NumOT": 0}
     row.update({f"W{s}": w.get(s, 0) for s in STATS})

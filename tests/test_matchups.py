@@ -11,6 +11,7 @@ from bracketry.operators.matchups import (canonical_matchups, pair_features, par
 
 
 def test_label_lower_id_first(spark):
+    # A made-up postseason game.
     games = spark.createDataFrame(
         [("M", 2020, 1, 1200, 1100)], "League string, Season int, GameSeq bigint, "
         "WTeamID bigint, LTeamID bigint")

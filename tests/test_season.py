@@ -12,6 +12,7 @@ TG_DDL = ("League string, Season int, TeamID bigint, OppTeamID bigint, DayNum in
 
 
 def team_games(spark, rows):
+    """Made-up team-games built by each test."""
     return spark.createDataFrame(rows, TG_DDL)
 
 
