@@ -73,3 +73,16 @@ def test_small_forecast_end_to_end(spark, scratch_dir):
     assert w.model is not None
     assert not any("OrdinalMeanRank" in c for c in w.inputs)
     assert len(w.inputs) <= 105 and len(result.fits["M"].inputs) <= 111
+
+
+def test_command_line_run(spark, scratch_dir, capsys):
+    from bracketry.__main__ import main
+    out = os.path.join(scratch_dir, "cli-preds")
+    main(["--data-dir", data_dir("sf0.001"), "--out-path", out,
+          "--work-dir", os.path.join(scratch_dir, "cli-work"),
+          "--diagnostics-dir", os.path.join(scratch_dir, "diag"), "--trees", "5"])
+    printed = capsys.readouterr().out
+    assert "predictions written" in printed
+    assert len(glob.glob(os.path.join(out, "*.csv"))) == 1
+    for name in ("margin_histogram", "elo_histogram", "offense_defense_profile"):
+        assert glob.glob(os.path.join(scratch_dir, "diag", name, "*.csv"))
