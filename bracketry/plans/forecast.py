@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bracketry.operators.matchups import (HOLDOUT_CUTOFFS, canonical_matchups,
                                           model_input_columns, pair_features,
-                                          parse_matchup_id, route_league, season_holdout)
+                                          parse_matchup_id, route_league)
 from bracketry.operators.model import (ModelConfig, brier_score, clip_probability,
                                        fit_win_model, model_inputs, predict_win_probability)
 from bracketry.plans.features import (FEATURE_COLUMNS, build_team_features,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from bracketry.operators.matchups import (canonical_matchups, pair_features, parse_matchup_id,
                                           route_league, season_holdout)
@@ -64,4 +63,3 @@ def test_pair_join_keeps_unknown_teams_and_swaps_negate(spark):
     assert out[(1101, 1999)]["T2_a"] is None and out[(1101, 1999)]["T1_a"] == 1.0
     cols = pair_features(pairs, feats, ["a", "b"]).columns
     assert cols[4:] == ["T1_a", "T1_b", "T2_a", "T2_b", "D_a", "D_b"]
-    assert F is not None
