@@ -29,6 +29,7 @@ from bracketry.operators.model import (ModelConfig, brier_score, clip_probabilit
                                        fit_win_model, model_inputs, predict_win_probability)
 from bracketry.plans.features import (FEATURE_COLUMNS, build_team_features,
                                       load_feature_inputs, persist_table)
+from bracketry.session import checkpoint_root
 from bracketry.sources.tables import read_table, reject_null_keys, write_predictions
 
 log = logging.getLogger("bracketry.forecast")
@@ -142,7 +143,12 @@ class ForecastInputs:
 
 def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
                    leagues=FLAGSHIP_LEAGUES) -> ForecastInputs:
-    """Read the tables, persist the feature table, and build training and scoring matchups."""
+    """Read the tables, persist the feature table, and build training and scoring matchups.
+
+    Also makes sure the session has a checkpoint folder, which the boosting rounds use to cut
+    their lineage every ten trees.
+    """
+    checkpoint_root(spark)
     detailed, compact, ranks = load_feature_inputs(spark, folder)
     features = persist_table(build_team_features(detailed, compact, ranks),
                              os.path.join(work_path, "team_features"))
