@@ -58,12 +58,13 @@ def load_feature_inputs(spark: SparkSession, folder: str, fmt: str = "parquet"):
 
 
 def persist_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``path`` and read it back, cutting the lineage.
+    """Write ``df`` as Parquet under ``path`` (which must not exist yet) and read it back,
+    cutting the lineage.
 
     Later jobs (each side of the pair join, each model fit) then scan the stored table
     instead of re-running its plan.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

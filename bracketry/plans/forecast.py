@@ -180,7 +180,7 @@ def run_forecast(spark: SparkSession, folder: str, out_path: str, work_path: str
     validation = spark.createDataFrame(
         [(f.league, f.valid_games, f.brier) for f in fits.values() if f.brier is not None],
         "League string, Games bigint, Brier double")
-    (validation.coalesce(1).write.mode("overwrite").option("header", True)
+    (validation.coalesce(1).write.mode("errorifexists").option("header", True)
      .csv(os.path.join(work_path, "holdout_brier")))
     scored = score_requests(fits, inputs.scoring)
     preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))

@@ -84,6 +84,6 @@ def convert_competition_folder(spark: SparkSession, csv_dir: str, out_dir: str,
             df = read_competition_table(spark, csv_dir, name, leagues)
         except FileNotFoundError:
             continue
-        df.write.mode("overwrite").parquet(table_path(out_dir, name))
+        df.write.mode("errorifexists").parquet(table_path(out_dir, name))
         written.append(name)
     return written
