@@ -128,6 +128,11 @@ def score_requests(fits: dict[str, LeagueFit], scoring: DataFrame) -> DataFrame:
         rows = scoring.filter(F.col("League") == league)
         scored = predict_win_probability(fit.model, rows)
         parts.append(scored.select("ID", "League", "Season", "Team1", "Team2", "Probability"))
+    if not parts:
+        # No league had postseason games to learn from: nothing can be scored.
+        return scoring.sparkSession.createDataFrame(
+            [], "ID string, League string, Season int, Team1 bigint, Team2 bigint, "
+                "Probability double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
