@@ -38,3 +38,16 @@ def test_prediction_file_is_one_sorted_csv(spark, scratch_dir):
     assert len(glob.glob(os.path.join(path, "*.csv"))) == 1
     ids = [r["ID"] for r in read_predictions(spark, path).collect()]
     assert ids == sorted(ids)
+
+
+def test_partitioned_folder_reads_the_same_and_prunes(spark, scratch_dir):
+    src = read_table(spark, data_dir("sf0.001"), "regular_compact")
+    src.write.partitionBy("League", "Season").parquet(
+        os.path.join(scratch_dir, "regular_compact.parquet"))
+    back = read_table(spark, scratch_dir, "regular_compact")
+    assert back.columns == src.columns
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in src.schema.fields]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()),
+                                                                  key=repr)
+    plan = back.filter("Season = 2020")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Season" in plan
