@@ -7,8 +7,6 @@ results or rankings gets no row.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,5 +72,5 @@ def team_feature_table(spark: SparkSession, folder: str, out_path: str | None =
     detailed, compact, ranks = load_feature_inputs(spark, folder, fmt)
     feats = build_team_features(detailed, compact, ranks)
     if out_path:
-        return persist_table(feats, os.path.join(out_path))
+        return persist_table(feats, out_path)
     return feats

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for every job in the library: adaptive execution re-plans joins and
 # partition counts from runtime sizes, skew-join splitting guards against hot teams or
-# leagues, and Arrow carries the batches of the one Python operator (the Elo fold).
+# leagues, and Arrow carries the batches of the Python operators (the Elo fold and the
+# streaming recent-form state).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
