@@ -32,3 +32,14 @@ def test_no_cartesian_product_and_python_only_in_elo(spark):
 def test_recent_form_limits_before_the_shuffle(spark):
     text = plan(team_reports.recent_form_report(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_no_single_partition_windows(spark):
+    folder = data_dir("sf0.001")
+    for df in [team_reports.last_n_games_report(spark, folder),
+               league_reports.top_net_rating_teams(spark, folder),
+               rating_reports.elo_power_ranking(spark, folder),
+               team_reports.recent_form_report(spark, folder)]:
+        text = plan(df)
+        assert "Window" in text
+        assert "SinglePartition" not in text
