@@ -52,7 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder of its own; a cluster job must name a folder every executor can reach.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc))
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc)))
     if not root:
         if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
