@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: games, team-seasons, Elo, pairs, model, diagnostics."""

@@ -1,0 +1 @@
+"""Composed jobs and reports, each a function of (spark, folder of tables)."""
