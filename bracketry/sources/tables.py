@@ -127,3 +127,15 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read back a prediction file written by :func:`write_predictions`."""
     raw = spark.read.option("header", True).csv(path)
     return raw.select(F.col("ID").cast("string"), F.col("Pred").cast("double"))
+
+
+def store_table(df: DataFrame, folder: str, name: str,
+                partition_by: tuple[str, ...] = ("League", "Season")) -> None:
+    """Write table ``name`` to ``{folder}/{name}.parquet`` (a new folder), partitioned by those
+    of ``partition_by`` it has, so that reads filtered on league or season skip whole folders.
+    :func:`read_table` reads the result like a single file."""
+    cols = [c for c in partition_by if c in df.columns]
+    writer = conform(df, name).write.mode("errorifexists")
+    if cols:
+        writer = writer.partitionBy(*cols)
+    writer.parquet(table_path(folder, name))

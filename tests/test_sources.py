@@ -6,7 +6,7 @@ import glob
 import os
 
 from bracketry.sources.tables import (read_predictions, read_table, reject_null_keys,
-                                      write_predictions)
+                                      store_table, write_predictions)
 from conftest import data_dir
 
 
@@ -42,8 +42,8 @@ def test_prediction_file_is_one_sorted_csv(spark, scratch_dir):
 
 def test_partitioned_folder_reads_the_same_and_prunes(spark, scratch_dir):
     src = read_table(spark, data_dir("sf0.001"), "regular_compact")
-    src.write.partitionBy("League", "Season").parquet(
-        os.path.join(scratch_dir, "regular_compact.parquet"))
+    store_table(src, scratch_dir, "regular_compact")
+    assert os.path.isdir(os.path.join(scratch_dir, "regular_compact.parquet", "League=M"))
     back = read_table(spark, scratch_dir, "regular_compact")
     assert back.columns == src.columns
     assert [f.dataType for f in back.schema.fields] == [f.dataType for f in src.schema.fields]
