@@ -443,6 +443,26 @@ SELECT League, CAST(least(floor(P * 10) + 1, 10) AS INTEGER) AS Bin, count(*) AS
 FROM pg GROUP BY ALL"""
 
 
+PYTHAGOREAN_WINS_SQL = f"""WITH g AS (SELECT * FROM regular_compact WHERE {VALID}),
+t AS (SELECT League, Season, WTeamID AS TeamID, 1 AS Win, WScore AS PF, LScore AS PA FROM g
+      UNION ALL
+      SELECT League, Season, LTeamID, 0, LScore, WScore FROM g),
+a AS (SELECT League, Season, TeamID, count(*) AS Games, CAST(sum(Win) AS BIGINT) AS Wins,
+             CAST(sum(PF) AS BIGINT) AS PointsFor, CAST(sum(PA) AS BIGINT) AS PointsAgainst
+      FROM t GROUP BY ALL),
+p AS (SELECT *, Wins / CAST(Games AS DOUBLE) AS w,
+        CASE WHEN PointsFor > 0
+             THEN 1 / (1 + pow(CAST(PointsAgainst AS DOUBLE) / CAST(PointsFor AS DOUBLE),
+                               CAST(13.91 AS DOUBLE)))
+             WHEN PointsAgainst > 0 THEN CAST(0 AS DOUBLE) END AS s
+      FROM a)
+SELECT League, Season, TeamID, Games, Wins, PointsFor, PointsAgainst,
+  round(CAST(w AS DECIMAL(38, 12)), 6)::DOUBLE AS WinPct,
+  round(CAST(s AS DECIMAL(38, 12)), 6)::DOUBLE AS PythagWinPct,
+  round(CAST(w - s AS DECIMAL(38, 12)), 6)::DOUBLE AS Luck
+FROM p"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL for every report with an exact SQL statement."""
     return {
@@ -494,4 +514,5 @@ def oracle_queries() -> dict[str, str]:
         "elo_baseline_forecast": ELO_BASELINE_FORECAST_SQL,
         "elo_histogram": ELO_HISTOGRAM_SQL,
         "elo_calibration": ELO_CALIBRATION_SQL,
+        "pythagorean_wins": PYTHAGOREAN_WINS_SQL,
     }
