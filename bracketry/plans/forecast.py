@@ -190,4 +190,5 @@ def run_forecast(spark: SparkSession, folder: str, out_path: str, work_path: str
     scored = score_requests(fits, inputs.scoring)
     preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))
     write_predictions(preds, out_path)
+    inputs.matchups.unpersist()
     return ForecastResult(preds, validation, fits)

@@ -109,6 +109,7 @@ def fit_win_model_report(spark: SparkSession, folder: str,
                        F.avg(F.pow(F.col("Probability") - F.col("Target"), 2)).alias("b")).first()
         rows.append((league, int(r["n"]), len(fit.inputs), int(fit.model.stages[-1].getNumTrees),
                      float(r["b"])))
+    matchups.unpersist()
     return round_doubles(spark.createDataFrame(
         rows, "League string, TrainingGames bigint, Inputs int, Trees int, TrainingBrier double"))
 
@@ -119,6 +120,7 @@ def holdout_validation(spark: SparkSession, folder: str,
     the earlier seasons (medians learned from those training rows only)."""
     matchups = _league_matchups(spark, folder)
     fits = fit_leagues(matchups, config, validate=True, refit=False)
+    matchups.unpersist()
     rows = [(f.league, f.valid_games, f.brier) for f in fits.values() if f.brier is not None]
     return round_doubles(spark.createDataFrame(rows, "League string, Games bigint, Brier double"))
 
