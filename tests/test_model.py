@@ -86,3 +86,17 @@ def test_command_line_run(spark, scratch_dir, capsys):
     assert len(glob.glob(os.path.join(out, "*.csv"))) == 1
     for name in ("margin_histogram", "elo_histogram", "offense_defense_profile"):
         assert glob.glob(os.path.join(scratch_dir, "diag", name, "*.csv"))
+
+
+def test_early_stopping_above_the_row_threshold(spark):
+    # Made-up labelled rows with one weakly informative input.
+    from pyspark.sql import functions as F
+
+    from bracketry.operators.model import fit_win_model
+    rows = spark.range(400).select(
+        (F.rand(1) - 0.5).alias("D_x"),
+        (F.rand(2) < 0.5).cast("int").alias("Target"))
+    many = fit_win_model(rows, ["D_x"], ModelConfig(max_iter=60, early_stop_rows=100))
+    few = fit_win_model(rows, ["D_x"], ModelConfig(max_iter=60))
+    assert few.stages[-1].getNumTrees == 60
+    assert many.stages[-1].getNumTrees < 60
