@@ -463,6 +463,16 @@ SELECT League, Season, TeamID, Games, Wins, PointsFor, PointsAgainst,
 FROM p"""
 
 
+RANKING_SYSTEM_AGREEMENT_SQL = """WITH s AS (SELECT * FROM ordinal_ranks WHERE RankingDayNum = 133),
+c AS (SELECT Season, TeamID, avg(OrdinalRank) AS m FROM s GROUP BY Season, TeamID),
+j AS (SELECT s.Season, s.SystemName, CAST(s.OrdinalRank AS DOUBLE) AS r, c.m
+      FROM s JOIN c USING (Season, TeamID) WHERE s.OrdinalRank IS NOT NULL)
+SELECT Season, SystemName, count(*) AS Teams,
+  round(CAST(covar_pop(r, m) / nullif(stddev_pop(r) * stddev_pop(m), 0) AS DECIMAL(38, 12)), 6)
+    ::DOUBLE AS Agreement
+FROM j GROUP BY Season, SystemName"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL for every report with an exact SQL statement."""
     return {
@@ -515,4 +525,5 @@ def oracle_queries() -> dict[str, str]:
         "elo_histogram": ELO_HISTOGRAM_SQL,
         "elo_calibration": ELO_CALIBRATION_SQL,
         "pythagorean_wins": PYTHAGOREAN_WINS_SQL,
+        "ranking_system_agreement": RANKING_SYSTEM_AGREEMENT_SQL,
     }

@@ -151,3 +151,22 @@ def team_feature_table_report(spark: SparkSession, folder: str) -> DataFrame:
     """The persisted team-season feature table (see :mod:`bracketry.plans.features`)."""
     out = run_folder(spark, "team_features")
     return round_doubles(_build_feature_table(spark, folder, out))
+
+
+def ranking_system_agreement(spark: SparkSession, folder: str, day: int = 133) -> DataFrame:
+    """Per season and rating system: how closely its day-``day`` ranks follow the consensus.
+
+    ``Agreement`` is the correlation, over the system's ranked teams, between its rank and the
+    team's mean rank across all systems that day (NULL with fewer than two distinct values on
+    either side). ``Teams`` counts the system's non-null ranks; repeated rows count again.
+    """
+    snap = ranking_snapshot(read_table(spark, folder, "ordinal_ranks"), day)
+    consensus = consensus_rank(snap).select("Season", "TeamID", "OrdinalMeanRank")
+    ranked = snap.filter(F.col("OrdinalRank").isNotNull()).join(
+        consensus, ["Season", "TeamID"])
+    r = F.col("OrdinalRank").cast("double")
+    c = F.col("OrdinalMeanRank")
+    out = ranked.groupBy("Season", "SystemName").agg(
+        F.count("*").alias("Teams"),
+        F.try_divide(F.covar_pop(r, c), F.stddev_pop(r) * F.stddev_pop(c)).alias("Agreement"))
+    return round_doubles(out)
