@@ -40,23 +40,37 @@ def converted(spark, tmp_path_factory):
         write_csv(read_table(spark, src, name), os.path.join(csv_dir, file), scratch)
     out = os.path.join(scratch, "tables")
     written = convert_competition_folder(spark, csv_dir, out)
-    return src, out, written
+    return src, out, written, csv_dir
 
 
 def test_all_tables_written(converted):
-    _, _, written = converted
+    _, _, written, _ = converted
     assert sorted(written) == sorted(list(LEAGUE_FILES) + list(SHARED_FILES))
 
 
 def test_same_reports_after_conversion(spark, converted):
-    src, out, _ = converted
+    src, out, _, _ = converted
     a = team_season_record(spark, src).filter("League IN ('M', 'W')")
     b = team_season_record(spark, out)
     assert_same_rows(b.collect(), a.collect())
 
 
 def test_file_order_gives_the_same_ratings(spark, converted):
-    src, out, _ = converted
+    src, out, _, _ = converted
     a = elo_ratings(load_games(spark, src, "regular_compact").filter("League IN ('M', 'W')"))
     b = elo_ratings(load_games(spark, out, "regular_compact"))
     assert_same_rows(b.collect(), a.collect(), tol=1e-9)
+
+
+def test_command_line_on_csv_folder(spark, converted, tmp_path):
+    from bracketry.__main__ import main
+    _, _, _, csv_dir = converted
+    out = str(tmp_path / "preds")
+    main(["--data-dir", csv_dir, "--csv", "--out-path", out, "--work-dir",
+          str(tmp_path / "work"), "--trees", "5"])
+    files = glob.glob(os.path.join(out, "*.csv"))
+    assert len(files) == 1
+    with open(files[0]) as fh:
+        ids = [line.split(",")[0] for line in fh.read().splitlines()[1:]]
+    want = [r["ID"] for r in read_table(spark, data_dir("sf0.001"), "matchup_requests").collect()]
+    assert sorted(ids) == ids and sorted(ids) == sorted(want)
