@@ -132,7 +132,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         classes.select("id", "payload"), "id").select("group_key", "id", "payload")
     clusters = components(group_links(candidates, link_by_registers), "near-clusters")
 
-    members = texts.join(clusters.withColumnRenamed("id", "doc_id"), "doc_id").select(
+    # The ids grow with the corpus, so they are joined by a shuffle at every size.
+    members = texts.join(clusters.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id").select(
         F.col("doc_id").alias("id"), "component", "text")
     sets = saved(members.mapInArrow(_sets, "group_key long, id long, payload binary"), "near-sets")
     linked = components(group_links(sets, link_by_sets), "near-links")
