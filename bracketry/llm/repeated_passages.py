@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bracketry.llm.words import LOWER_CODES, Block, blocks, span_hashes
+from bracketry.llm.words import LOWER_CODES, SPACE_BYTES, Block, blocks, span_hashes
 
 #: One word in so many ends a chunk, on average.
 CHUNK_WORDS = 4
@@ -26,12 +26,15 @@ RUN = 3
 #: before the first and after the last cut are not seen as repeated, some eight on average.
 LEAST_WORDS = 25
 
+#: White space counts as a blank, whatever its kind.
+_GEAR = np.where(SPACE_BYTES, LOWER_CODES[0x20], LOWER_CODES) >> np.uint64(48)
+
 _SPAN = "start_byte int, end_byte int, start_word int, end_word int"
 
 
 def gear(data: np.ndarray) -> np.ndarray:
     """The gear hash of the 16 bytes up to each position: bit k depends on the last k + 1."""
-    h = (LOWER_CODES >> np.uint64(48)).astype(np.uint16)[data]
+    h = _GEAR.astype(np.uint16)[data]
     for k in (1, 2, 4, 8):
         h[k:] += h[:-k] << np.uint16(k)
     return h

@@ -51,7 +51,7 @@ def _rule(host: Column, path: Column, rules) -> Column:
 
 
 def _lexical(url: Column, host: Column, path: Column) -> dict[str, Column]:
-    size = F.length(url)
+    size = F.greatest(F.length(url), F.lit(1))
     letters = F.array_distinct(F.split(url, ""))
 
     def share(letter: Column) -> Column:
