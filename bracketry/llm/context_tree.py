@@ -10,6 +10,7 @@ a discount that the byte tree spreads over all words.
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -86,23 +87,17 @@ class _BlockWords:
         # The text's end has the key 0.
         keys = np.array([0, *self.known], np.uint64).view(np.int64)
         cat = np.concatenate
+        texts = {"ids": pa.concat_arrays(self.ids).to_pylist(), "held": cat(self.held),
+                 "sizes": cat(self.sizes), "distinct": cat(self.distinct),
+                 "postings": cat([*self.words, *self.counts]).tobytes(), "tokens": tokens}
         return pa.RecordBatch.from_pydict({
-            "block": [number], "ids": [pa.concat_arrays(self.ids)], "held": [cat(self.held)],
-            "sizes": [cat(self.sizes)], "distinct": [cat(self.distinct)],
-            "postings": [zlib.compress(cat([*self.words, *self.counts]).tobytes(), 1)],
-            "tokens": [zlib.compress(tokens, 1)], "words": [keys], "word_counts": [self.trained],
-            "grams": [found], "gram_counts": [trained]}, schema=_BLOCK)
+            "block": [number], "texts": [zlib.compress(pickle.dumps(texts), 1)], "words": [keys],
+            "word_counts": [self.trained], "grams": [found], "gram_counts": [trained]})
 
 
-_BLOCK = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())),
-                    ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())),
-                    ("distinct", pa.list_(pa.int64())), ("postings", pa.binary()),
-                    ("tokens", pa.binary()), ("words", pa.list_(pa.int64())),
-                    ("word_counts", pa.list_(pa.int64())), ("grams", pa.list_(pa.int64())),
-                    ("gram_counts", pa.list_(pa.int64()))])
-_BLOCK_DDL = ("block long, ids array<long>, held array<boolean>, sizes array<long>, "
-              "distinct array<long>, postings binary, tokens binary, words array<long>, "
-              "word_counts array<long>, grams array<long>, gram_counts array<long>")
+#: ``texts`` is what scoring needs of a block's documents, packed by the task that read them.
+_BLOCK = ("block long, texts binary, words array<long>, word_counts array<long>, "
+          "grams array<long>, gram_counts array<long>")
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +188,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     with the corpus-wide counts grow with the blocks' vocabularies and not with all words."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(held_out, F.lit(True)).alias("held"))
-    gathered = saved(rows.mapInArrow(_gather, _BLOCK_DDL), "language-model-blocks")
+    gathered = saved(rows.mapInArrow(_gather, _BLOCK), "language-model-blocks")
 
     def counts(keys: str, numbers: str, name: str) -> DataFrame:
         return gathered.select(F.explode(F.arrays_zip(keys, numbers)).alias("x")).groupBy(
@@ -213,23 +208,23 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         return places.join(table, "key").select(
             "block", (sign * (F.col("place") + 1)).cast("int").alias("place"), "value")
 
-    parts = ["ids", "held", "sizes", "distinct", "postings", "tokens"]
     values = looked_up("words", words.select("key", F.col("n").cast("double").alias("value")), 1) \
         .union(looked_up("grams", chances.withColumnRenamed("gram", "key"), -1)) \
-        .withColumn("texts", F.lit(None).cast(gathered.select(F.struct(*parts)).schema[0].dataType))
+        .withColumn("texts", F.lit(b""))
     texts = gathered.select("block", F.lit(0).alias("place"), F.lit(0.0).alias("value"),
-                            F.struct(*parts).alias("texts"))
+                            "texts")
     base = math.log10(total + known + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_group(batches, "block"):
             place, value = table["place"].to_numpy(), table["value"].to_numpy()
-            text = table["texts"].take([int(np.flatnonzero(place == 0)[0])])[0].as_py()
+            text = pickle.loads(zlib.decompress(
+                table["texts"][int(np.flatnonzero(place == 0)[0])].as_py()))
             n = np.empty(place.max())
             n[place[place > 0] - 1] = value[place > 0]
             chance = np.empty(-place.min())
             chance[-place[place < 0] - 1] = value[place < 0]
-            tokens = np.frombuffer(zlib.decompress(text["tokens"]), np.uint8)
+            tokens = np.frombuffer(text["tokens"], np.uint8)
             local = np.unique(grams(tokens), return_inverse=True)[1]
             ends = np.flatnonzero((tokens == WORD_END) | (tokens == TEXT_END)) + 1
             starts = np.concatenate([[0], ends[:-1]])
@@ -238,8 +233,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                 own = np.maximum(n - discount, 0) / total
                 scores = np.logaddexp2(np.log2(own, where=own > 0, out=np.full(len(own), -np.inf)),
                                        scores / LOG_2 + np.log2(discount * known / total)) * LOG_2
-            word, times = np.frombuffer(zlib.decompress(text["postings"]),
-                                        np.int32).reshape(2, -1).astype(np.int64)
+            word, times = np.frombuffer(text["postings"], np.int32).reshape(2, -1).astype(np.int64)
             owner = np.repeat(np.arange(len(text["ids"])), text["distinct"])
 
             def per_text(of_word: np.ndarray) -> np.ndarray:
@@ -248,7 +242,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
             score = per_text(scores)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(text["ids"], pa.int64()), "held_out": text["held"],
-                "n_tokens": np.array(text["sizes"]) + 1,
+                "n_tokens": text["sizes"] + 1,
                 "n_known": per_text((n > 0).astype(float)).astype(np.int64),
                 "train_tokens": np.full(len(score), total), "score": score,
                 "base_score": per_text(np.log10(n + 1) - base),
