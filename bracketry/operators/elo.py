@@ -34,18 +34,71 @@ TRAJECTORY_SCHEMA = ("League string, Season int, DayNum int, GameSeq bigint, WTe
                      "LTeamID bigint, WEloBefore double, LEloBefore double, Delta double")
 
 
-def _ordered_games(games: DataFrame) -> DataFrame:
-    """The fold's input: only the needed columns, partitioned by league-season and sorted."""
+def _slim_games(games: DataFrame) -> DataFrame:
     venue = F.when(F.col("WLoc") == "H", F.lit(1)).when(F.col("WLoc") == "A", F.lit(-1))
-    slim = games.select(
+    return games.select(
         "League", "Season", "DayNum", "GameSeq", "WTeamID", "LTeamID",
         (F.col("WScore") - F.col("LScore")).cast("double").alias("Margin"),
         F.coalesce(venue, F.lit(0)).cast("int").alias("Venue"),
     )
-    return (slim.repartition("League", "Season")
+
+
+def _ordered_games(games: DataFrame) -> DataFrame:
+    """The fold's input: only the needed columns, partitioned by league-season and sorted."""
+    return (_slim_games(games).repartition("League", "Season")
             .sortWithinPartitions("League", "Season", "DayNum", "GameSeq"))
 
 
+def elo_with_carryover(games: DataFrame, keep: float = 0.75,
+                       config: EloConfig = EloConfig()) -> DataFrame:
+    """Ratings that outlive the season: (League, Season, TeamID, StartElo, Elo).
+
+    A team starts at the base, or at its last rating with the distance to the base cut to
+    ``keep``. Takes the games of :func:`elo_ratings`; a league's seasons depend on each other, so
+    one task folds a league, with memory for its teams only."""
+    k, base, hfa, scale = config.k, config.base, config.hfa, config.scale
+
+    def fold(batches):
+        import math
+
+        import pandas as pd
+
+        names = ["League", "Season", "TeamID", "StartElo", "Elo"]
+        league = season = None
+        last: dict = {}
+        now: dict = {}  # TeamID -> [start, current]
+
+        def season_rows():
+            return [(league, season, team, *pair) for team, pair in now.items()]
+
+        for pdf in batches:
+            done = []
+            for lg, year, w, l, margin, venue in zip(*(pdf[c].tolist() for c in (
+                    "League", "Season", "WTeamID", "LTeamID", "Margin", "Venue"))):
+                if (lg, year) != (league, season):
+                    done += season_rows()
+                    last = {**last, **{t: p[1] for t, p in now.items()}} if lg == league else {}
+                    league, season, now = lg, year, {}
+                for team in (w, l):
+                    if team not in now:
+                        start = base + keep * (last.get(team, base) - base)
+                        now[team] = [start, start]
+                gap = now[w][1] - now[l][1]
+                expect = 1.0 / (1.0 + 10.0 ** (-(gap + hfa * venue) / scale))
+                delta = k * math.log(abs(margin) + 1.0) * 2.2 / (0.001 * gap + 2.2) * (1 - expect)
+                now[w][1] += delta
+                now[l][1] -= delta
+            if done:
+                yield pd.DataFrame(done, columns=names)
+        if now:
+            yield pd.DataFrame(season_rows(), columns=names)
+
+    ordered = _slim_games(games).repartition("League").sortWithinPartitions(
+        "League", "Season", "DayNum", "GameSeq")
+    return ordered.mapInPandas(fold, "League string, Season int, TeamID bigint, StartElo double, "
+                                     "Elo double")
+
+
 def _make_fold(cfg: EloConfig, trajectory: bool, keep_venue: bool = False):
     # Built as a closure so that executors need nothing but pandas to run it.
     k, base, hfa, scale = cfg.k, cfg.base, cfg.hfa, cfg.scale

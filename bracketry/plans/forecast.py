@@ -52,10 +52,10 @@ def scoring_matchups(features: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _small_and_cached(df: DataFrame) -> DataFrame:
-    """Training matchups are one row per postseason game: few rows, many columns. Keeping them
-    in few cached partitions makes each boosting round a handful of short tasks."""
-    rows = df.count()
-    return df.repartition(max(1, rows // 200_000)).cache()
+    """Training matchups are one row per postseason game: few rows, many columns. Adaptive
+    execution merges them into few cached partitions, so each boosting round is a handful of short
+    tasks."""
+    return df.hint("rebalance").cache()
 
 
 @dataclass
@@ -120,16 +120,22 @@ def fit_leagues(matchups: DataFrame, config: ModelConfig, leagues=FLAGSHIP_LEAGU
 
 
 def score_requests(fits: dict[str, LeagueFit], scoring: DataFrame) -> DataFrame:
-    """(ID, League, Season, Team1, Team2, Probability) for every request of a fitted league."""
+    """(ID, League, Season, Team1, Team2, Probability) for every request.
+
+    Raises ValueError if a request's league has no model, as every request needs its forecast."""
+    fitted = [league for league, fit in fits.items() if fit.model is not None]
+    unserved = scoring.filter(~F.coalesce(F.col("League").isin(fitted), F.lit(False))).first()
+    if unserved:
+        raise ValueError(f"request {unserved['ID']}: league {unserved['League']} has no model, "
+                         "because it has no postseason games to learn from")
     parts = []
-    for league, fit in fits.items():
-        if fit.model is None:
-            continue
+    for league in fitted:
+        fit = fits[league]
         rows = scoring.filter(F.col("League") == league)
         scored = predict_win_probability(fit.model, rows)
         parts.append(scored.select("ID", "League", "Season", "Team1", "Team2", "Probability"))
     if not parts:
-        # No league had postseason games to learn from: nothing can be scored.
+        # Neither requests nor models.
         return scoring.sparkSession.createDataFrame(
             [], "ID string, League string, Season int, Team1 bigint, Team2 bigint, "
                 "Probability double")
@@ -155,6 +161,8 @@ def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
     """
     checkpoint_root(spark)
     detailed, compact, ranks = load_feature_inputs(spark, folder)
+    wanted = F.col("League").isin(list(leagues))
+    detailed, compact = detailed.filter(wanted), compact.filter(wanted)
     features = persist_table(build_team_features(detailed, compact, ranks),
                              os.path.join(work_path, "team_features"))
     tourney = reject_null_keys(read_table(spark, folder, "tourney_compact"), "tourney_compact")

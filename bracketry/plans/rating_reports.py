@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bracketry.functions.columns import clip
 from bracketry.operators.diagnostics import equal_width_histogram, latest_season
 from bracketry.operators.elo import (EloConfig, elo_expectation, elo_game_trajectory,
-                                     elo_ratings, pregame_expectation)
+                                     elo_ratings, elo_with_carryover, pregame_expectation)
 from bracketry.operators.games import team_game_unpivot
 from bracketry.operators.matchups import (canonical_matchups, pair_features, parse_matchup_id,
                                           route_league)
@@ -194,3 +194,40 @@ def elo_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFra
         F.avg("P").cast("double").alias("MeanProb"),
         F.avg("Target").cast("double").alias("WinShare"))
     return round_doubles(out)
+
+
+def elo_season_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team-season: Elo at its start and end when three quarters of last season's distance to
+    the mean carry over."""
+    return round_doubles(elo_with_carryover(load_games(spark, folder, "regular_compact")))
+
+
+def conference_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league-season and conference: members that played, their mean end-of-season Elo, and
+    their win share against teams from outside the conference.
+
+    A team listed in several conferences counts in each; opponents without one are outside."""
+    members = (read_table(spark, folder, "team_conferences")
+               .where("ConfAbbrev is not null").select(*TEAM_SEASON, "ConfAbbrev").distinct())
+    season = ["League", "Season"]
+    conference = [*season, "ConfAbbrev"]
+    strength = members.join(_ratings(spark, folder), TEAM_SEASON).groupBy(*conference).agg(
+        F.count("*").alias("Teams"), F.avg("Elo").alias("MeanElo"))
+
+    # Games are counted per pair of teams first, then attributed to each side's conferences.
+    pairs = (load_games(spark, folder, "regular_compact")
+             .groupBy(*season, "WTeamID", "LTeamID").agg(F.count("*").alias("n")))
+    sides = pairs.select(*season, "n", F.explode(F.array(
+        F.struct(F.col("WTeamID").alias("TeamID"), F.col("LTeamID").alias("Other"),
+                 F.lit(1).alias("Won")),
+        F.struct(F.col("LTeamID").alias("TeamID"), F.col("WTeamID").alias("Other"),
+                 F.lit(0).alias("Won")))).alias("s")).select(*season, "n", "s.*")
+    inside = members.withColumnRenamed("TeamID", "Other")
+    outside = sides.join(members, TEAM_SEASON).join(inside, [*conference, "Other"], "left_anti")
+    games = outside.groupBy(*conference).agg(
+        F.sum("n").alias("NonConfGames"),
+        (F.sum(F.col("n") * F.col("Won")) / F.sum("n")).alias("NonConfWinShare"))
+    return round_doubles(strength.join(games, conference, "left").select(
+        *conference, "Teams", "MeanElo",
+        F.coalesce("NonConfGames", F.lit(0)).cast("bigint").alias("NonConfGames"),
+        "NonConfWinShare"))

@@ -37,6 +37,12 @@ def _csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
+def _absent(err: AnalysisException, path: str) -> Exception:
+    """The error to raise for ``err``: only an absent path becomes FileNotFoundError."""
+    return FileNotFoundError(f"missing file: {path}") if err.getCondition() == "PATH_NOT_FOUND" \
+        else err
+
+
 def _with_missing(df: DataFrame, name: str) -> DataFrame:
     """Add declared columns the file lacks (for example the women's teams file has no season
     range) as NULL, so that :func:`conform` can select every declared column."""
@@ -46,28 +52,29 @@ def _with_missing(df: DataFrame, name: str) -> DataFrame:
 
 def read_competition_table(spark: SparkSession, csv_dir: str, name: str,
                            leagues=LEAGUES) -> DataFrame:
-    """Table ``name`` from the CSV files in ``csv_dir``, in the library's schema."""
+    """Table ``name`` from the CSV files in ``csv_dir``, in the library's schema.
+
+    Raises FileNotFoundError, naming the file, if one of the ``leagues`` or a shared file is
+    absent."""
     if name in SHARED_FILES:
         try:
             raw = _csv(spark, os.path.join(csv_dir, SHARED_FILES[name]))
         except AnalysisException as err:
-            raise FileNotFoundError(f"no {name} file in {csv_dir}") from err
+            raise _absent(err, os.path.join(csv_dir, SHARED_FILES[name])) from err
         return conform(_with_missing(raw, name), name)
     parts = []
     for i, league in enumerate(leagues):
         path = os.path.join(csv_dir, LEAGUE_FILES[name].format(league=league))
         try:
             raw = _csv(spark, path).withColumn("League", F.lit(league))
-        except AnalysisException:
-            continue
+        except AnalysisException as err:
+            raise _absent(err, path) from err
         if name in GAME_TABLES:
             # Row ids grow with the file offset (splits of one file are read in order), so
             # they keep the file's row order; interleaving the leagues keeps ids unique.
             raw = raw.withColumn(
                 "GameSeq", F.monotonically_increasing_id() * len(leagues) + i)
         parts.append(conform(_with_missing(raw, name), name))
-    if not parts:
-        raise FileNotFoundError(f"no {name} files in {csv_dir}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -76,14 +83,11 @@ def read_competition_table(spark: SparkSession, csv_dir: str, name: str,
 
 def convert_competition_folder(spark: SparkSession, csv_dir: str, out_dir: str,
                                leagues=LEAGUES) -> list[str]:
-    """Write every table found in ``csv_dir`` as ``{out_dir}/{table}.parquet``; returns the
-    tables written. Every job of the library can then read ``out_dir``."""
-    written = []
-    for name in list(LEAGUE_FILES) + list(SHARED_FILES):
-        try:
-            df = read_competition_table(spark, csv_dir, name, leagues)
-        except FileNotFoundError:
-            continue
+    """Write every table of ``csv_dir`` as ``{out_dir}/{table}.parquet``; returns the tables
+    written. Every job of the library can then read ``out_dir``. All files are looked up first:
+    if one is absent, nothing is written."""
+    tables = {name: read_competition_table(spark, csv_dir, name, leagues)
+              for name in [*LEAGUE_FILES, *SHARED_FILES]}
+    for name, df in tables.items():
         df.write.mode("errorifexists").parquet(table_path(out_dir, name))
-        written.append(name)
-    return written
+    return list(tables)

@@ -33,6 +33,8 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
                       ("TeamID", "bigint"), ("OrdinalRank", "int")],
     "teams": [("TeamID", "bigint"), ("League", "string"), ("TeamName", "string"),
               ("FirstD1Season", "int"), ("LastD1Season", "int")],
+    "team_conferences": [("League", "string"), ("Season", "int"), ("TeamID", "bigint"),
+                         ("ConfAbbrev", "string")],
     "matchup_requests": [("ID", "string"), ("Pred", "double")],
 }
 
@@ -116,10 +118,10 @@ def load_games(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 def write_predictions(preds: DataFrame, path: str) -> None:
     """Write ``ID,Pred`` as one CSV file with a header, sorted by ID as text, replacing ``path``.
 
-    The sort runs distributed (range partitioning); only the final single-file write is one
-    task, which a one-file output cannot avoid.
+    One file means one task, so the rows are sorted there, after the exchange that brings them
+    together; the sort can spill.
     """
-    (preds.select("ID", "Pred").orderBy("ID").coalesce(1)
+    (preds.select("ID", "Pred").repartition(1).sortWithinPartitions("ID")
      .write.mode("overwrite").option("header", True).csv(path))
 
 

@@ -74,3 +74,14 @@ def test_command_line_on_csv_folder(spark, converted, tmp_path):
         ids = [line.split(",")[0] for line in fh.read().splitlines()[1:]]
     want = [r["ID"] for r in read_table(spark, data_dir("sf0.001"), "matchup_requests").collect()]
     assert sorted(ids) == ids and sorted(ids) == sorted(want)
+
+
+def test_a_missing_file_stops_the_import(spark, converted, scratch_dir):
+    _, _, _, csv_dir = converted
+    partial = os.path.join(scratch_dir, "csv")
+    shutil.copytree(csv_dir, partial, ignore=shutil.ignore_patterns("WTeams.csv"))
+    out = os.path.join(scratch_dir, "out")
+    with pytest.raises(FileNotFoundError, match="WTeams.csv"):
+        convert_competition_folder(spark, partial, out)
+    assert not os.path.exists(out)
+    assert convert_competition_folder(spark, partial, out, leagues=("M",))

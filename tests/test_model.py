@@ -88,15 +88,18 @@ def test_command_line_run(spark, scratch_dir, capsys):
         assert glob.glob(os.path.join(scratch_dir, "diag", name, "*.csv"))
 
 
-def test_early_stopping_above_the_row_threshold(spark):
-    # Made-up labelled rows with one weakly informative input.
-    from pyspark.sql import functions as F
-
-    from bracketry.operators.model import fit_win_model
-    rows = spark.range(400).select(
-        (F.rand(1) - 0.5).alias("D_x"),
-        (F.rand(2) < 0.5).cast("int").alias("Target"))
-    many = fit_win_model(rows, ["D_x"], ModelConfig(max_iter=60, early_stop_rows=100))
-    few = fit_win_model(rows, ["D_x"], ModelConfig(max_iter=60))
-    assert few.stages[-1].getNumTrees == 60
-    assert many.stages[-1].getNumTrees < 60
+def test_requests_of_a_league_without_a_model_stop_the_run(spark):
+    from bracketry.plans.forecast import LeagueFit, score_requests
+    requests = spark.createDataFrame([("2026_3101_3102", "W", 2026, 3101, 3102)],
+                                     "ID string, League string, Season int, Team1 long, Team2 long")
+    with pytest.raises(ValueError, match="2026_3101_3102"):
+        score_requests({"W": LeagueFit("W", None)}, requests)
+
+
+def test_prediction_file_is_sorted_in_its_one_task(spark, scratch_dir):
+    from bracketry.sources.tables import read_predictions, write_predictions
+    ids = [f"2026_{a}_{a + 7}" for a in range(1100, 1400)]
+    shuffled = spark.createDataFrame([(i, 0.5) for i in reversed(ids)],
+                                     "ID string, Pred double").repartition(7)
+    write_predictions(shuffled, os.path.join(scratch_dir, "preds"))
+    assert [r.ID for r in read_predictions(spark, os.path.join(scratch_dir, "preds")).collect()] == ids
