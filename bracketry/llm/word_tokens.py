@@ -12,7 +12,7 @@ import numpy as np
 from bracketry.llm.words import Block
 
 #: Words that a process remembers before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class WordTokens:
