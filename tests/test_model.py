@@ -1,6 +1,6 @@
 """Model pieces: the median imputer, clipping, Brier, and a small end-to-end forecast.
 
-The end-to-end case uses 15 trees instead of 400 to keep the suite fast; the checks (one
+The end-to-end case uses 15 trees to keep the suite fast; the checks (one
 prediction per request, bounds, sort order) do not depend on the number of trees.
 """
 
