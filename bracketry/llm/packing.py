@@ -69,7 +69,7 @@ def plan(counts: np.ndarray) -> np.ndarray:
 
     patterns, x = fit_patterns(counts)
     order = np.argsort(-x, kind="stable")
-    for pattern, want in zip(patterns[order].tolist(), np.maximum(np.rint(x[order]), 1).tolist()):
+    for pattern, want in zip(patterns[order].tolist(), np.floor(x[order]).tolist()):
         lengths = [p for p in pattern if p]
         n = int(min(want, *(left[p] // lengths.count(p) for p in lengths), size * left.max()))
         if n > 0:

@@ -138,8 +138,9 @@ def test_packing_keeps_every_token(docs, texts):
 
 
 def test_plan_fills_sequences():
-    counts = np.zeros(65, np.int64)
-    counts[1:] = np.random.default_rng(1).integers(0, 40, 64)
+    # Mostly short documents and some full sequences, as in a corpus of ordinary texts.
+    counts = (400 * np.exp(-np.arange(65) / 15)).astype(np.int64)
+    counts[[0, 64]] = 0, 100
     rows = plan(counts)
     total = (counts * np.arange(65)).sum()
     ends = {}
@@ -149,8 +150,7 @@ def test_plan_fills_sequences():
             for k in range(last - first):
                 ends[sequence + k] = ends.get(sequence + k, 0) + length
     assert sum(ends.values()) == total and max(ends.values()) <= 64
-    # No two documents above half a sequence fit together.
-    assert len(ends) <= max(math.ceil(total / 64), counts[33:].sum()) * 1.01
+    assert len(ends) <= math.ceil(total / 64) * 1.01
 
 
 def test_context_tree_matches_plain_recursion(docs, texts):
