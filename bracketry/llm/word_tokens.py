@@ -5,14 +5,19 @@ Fits tokenizers whose ids for a word do not depend on the words around it.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
 from bracketry.llm.words import Block
 
 #: Words that a process remembers before it starts over.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+#: Words whose encodings lie in memory together.
+AT_ONCE = 1024
 
 
 class WordTokens:
@@ -50,34 +55,36 @@ class WordTokens:
         return self._ids[np.repeat(base, sizes) + np.arange(sizes.sum())], sizes
 
 
+@lru_cache(maxsize=1)
 def word_bpe(path: str) -> WordTokens:
-    """A ``tokenizers`` file of lower-cased words whose last token ends in ``</w>``."""
-    from tokenizers import Tokenizer
+    """A ``tokenizers`` file of lower-cased words whose last token ends in ``</w>``. A Python
+    process loads it once, and later tasks there know the words of earlier ones."""
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    closing = np.zeros(tokenizer.get_vocab_size(), bool)
-    closing[[i for t, i in tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
+    model = tokenizer.model
+    # The file's own rule for splitting a word, as it reads on Latin-1.
+    latin = [chr(k) for k in range(256)]
+    letters, numbers = ("".join(filter(test, latin)) for test in (str.isalpha, str.isnumeric))
+    rules = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+    rule = next(r["pattern"]["Regex"] for r in rules if r["type"] == "Split")
+    split = re.compile(rule.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)).findall
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    spelled = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin[128:]}
 
     def encode(words: list[bytes]) -> list:
         texts = [w.decode(errors="replace") for w in words]
-        out: list = [None] * len(texts)
-        plain = [i for i, t in enumerate(texts) if t.isalpha()]
-        other = [i for i, t in enumerate(texts) if not t.isalpha()]
-        # Many words of letters go in one call, which is several times faster.
-        for k in range(0, len(plain), 256):
-            some = plain[k:k + 256]
-            ids = np.array(tokenizer.encode(" ".join(texts[i] for i in some),
-                                            add_special_tokens=False).ids, np.int32)
-            cuts = np.flatnonzero(closing[ids]) + 1
-            if len(cuts) == len(some):
-                for i, part in zip(some, np.split(ids, cuts)):
-                    out[i] = part
-            else:
-                other += some
-        for i, found in zip(other, tokenizer.encode_batch_fast([texts[i] for i in other],
-                                                               add_special_tokens=False)):
-            out[i] = found.ids
+        # Printable Latin-1 is in normal form already, so its parts go straight to the merges.
+        out = [[t.id for part in split(text.lower())
+                for t in model.tokenize(part.translate(spelled))]
+               if text.isprintable() and max(text) < "\u0100" else None for text in texts]
+        other = [i for i, ids in enumerate(out) if ids is None]
+        for k in range(0, len(other), AT_ONCE):
+            some = other[k:k + AT_ONCE]
+            for i, found in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some],
+                                                                  add_special_tokens=False)):
+                out[i] = found.ids
         return out
 
     return WordTokens(encode, lower=True)
