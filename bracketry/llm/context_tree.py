@@ -4,7 +4,8 @@ Every byte is eight binary decisions. A context is the last bytes of the same to
 of them, the latest first. Each context node keeps a Krichevsky-Trofimov estimate per decision and
 weighs it against its longer contexts by how well both explain the training text. The deepest
 context is the whole word: words of the training text keep their own share of the probability, less
-a discount that the byte tree spreads over all words.
+a discount that the byte tree spreads over all words. Within a text the estimate goes on learning:
+words it has used become likelier again, at a rate that is mixed over as well.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ DEPTH = 4
 BLOCK_WORDS = 250_000
 WORD_END, TEXT_END = 0x20, 0x0A
 LOG_2 = math.log10(2)
+#: How many words of its own a text needs until they weigh as much as the training texts do.
+OWN_WEIGHTS = (300.0, 1000.0, 3000.0, 10_000.0, 100_000.0)
 
 
 def grams(tokens: np.ndarray) -> np.ndarray:
@@ -114,14 +117,34 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held_words.row(number)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: Column | np.ndarray, log: Callable = F.log) -> Column | np.ndarray:
     """Stirling's series, moved up by eight for small arguments."""
     up = x + 8
-    low = F.log(x * (x + 1) * (x + 2) * (x + 3)) + F.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
-    return (up - 0.5) * F.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) \
+    low = log(x * (x + 1) * (x + 2) * (x + 3)) + log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+    return (up - 0.5) * log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) \
         - 1 / (360 * up * up * up) - low
 
 
+def adaptive(scores: np.ndarray, word: np.ndarray, times: np.ndarray,
+             owner: np.ndarray, texts: int) -> np.ndarray:
+    """log10 probability of each text, whose tokens are drawn by the chances 10 ** ``scores`` and
+    by how often the text had them before. Text owner[i] has token word[i] times[i] times, and
+    token 0, its end, once. The order of the tokens does not change the product."""
+    size = 1.0 + np.bincount(owner, times, texts)
+    again = np.flatnonzero(times > 1)
+    plain = scores[0] + np.bincount(owner, scores[word], texts)
+    found = []
+    for weight in OWN_WEIGHTS:
+        first = weight * 10 ** scores[word[again]]
+        # The first use is in ``plain``; this is what the later ones add.
+        later = _log_gamma(first + times[again], np.log) - _log_gamma(first + 1, np.log)
+        uses = size - np.bincount(owner[again], times[again] - 1, texts)
+        found.append((plain + uses * math.log10(weight)) / math.log10(math.e)
+                     + np.bincount(owner[again], later, texts)
+                     - _log_gamma(weight + size, np.log) + _log_gamma(np.float64(weight), np.log))
+    return np.logaddexp.reduce(found) / math.log(10) - math.log10(len(OWN_WEIGHTS))
+
+
 def _estimate(zeros: Column, ones: Column) -> Column:
     """Log probability that the Krichevsky-Trofimov estimator gives to such a sequence."""
     return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
@@ -239,7 +262,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
             def per_text(of_word: np.ndarray) -> np.ndarray:
                 return of_word[0] + np.bincount(owner, times * of_word[word], len(text["ids"]))
 
-            score = per_text(scores)
+            score = adaptive(scores, word, times, owner, len(text["ids"]))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(text["ids"], pa.int64()), "held_out": text["held"],
                 "n_tokens": text["sizes"] + 1,

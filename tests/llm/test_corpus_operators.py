@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bracketry.llm.benchmark_leaks import benchmark_leaks, without_leaks
-from bracketry.llm.context_tree import DEPTH, hash_fold, score_texts
+from bracketry.llm.context_tree import DEPTH, OWN_WEIGHTS, hash_fold, score_texts
 from bracketry.llm.language_mix import in_one_language, language_mix
 from bracketry.llm.near_duplicates import keep_one_of_each, near_duplicates
 from bracketry.llm.packing import SEQUENCE, pack, plan
@@ -200,6 +200,17 @@ def test_context_tree_matches_plain_recursion(docs, texts):
         return np.logaddexp(spelled + math.log(discount * len(count) / total), math.log(
             max(count[word] - discount, 1e-300) / total)) / math.log(10)
 
+    def in_order(tokens):
+        # One token after the other, each by its own chance and by how often it came before.
+        chances, ways = {t: 10 ** score(t) for t in set(tokens)}, []
+        for weight in OWN_WEIGHTS:
+            before, way = Counter(), 0.0
+            for i, t in enumerate(tokens):
+                way += math.log((weight * chances[t] + before[t]) / (weight + i))
+                before[t] += 1
+            ways.append(way)
+        return (np.logaddexp.reduce(ways) - math.log(len(ways))) / math.log(10)
+
     found = {r.doc_id: r for r in score_texts(docs, hash_fold("doc_id", 7) == 2).collect()}
     assert len(found) == len(texts)
     for k, text in texts.items():
@@ -209,7 +220,7 @@ def test_context_tree_matches_plain_recursion(docs, texts):
         base = sum(math.log10((count[t] + 1) / (total + len(count) + 1)) for t in tokens)
         assert r.base_score == pytest.approx(base, rel=1e-9)
         if len(tokens) < 120 and k != 40:
-            assert r.score == pytest.approx(sum(map(score, tokens)), rel=1e-7)
+            assert r.score == pytest.approx(in_order(tokens), rel=1e-7)
 
 
 def test_languages_are_learned_and_mixed(spark):
