@@ -73,25 +73,32 @@ def _league_matchups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_impute_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per flagship league: each model input's median over the league's training matchups, in
-    input order; inputs without any training value are dropped."""
+    """The flagship leagues' training matchups as their models see them: every gap in a model
+    input holds the input's median over the league's matchups. Inputs without any value in a league
+    are dropped there, so they are NULL if the other league has them."""
     matchups = _league_matchups(spark, folder)
-    rows = []
+    filled = None
     for league in FLAGSHIP_LEAGUES:
         part = matchups.filter(F.col("League") == league)
         imputer = MedianImputer(inputCols=model_input_columns(part)).fit(part)
-        med = imputer.medians()
-        rows += [(league, i + 1, c, float(med[c])) for i, c in enumerate(imputer.outputCols())]
-    matchups.unpersist()
-    return round_doubles(spark.createDataFrame(
-        rows, "League string, Position int, FeatureColumn string, Median double"))
+        rows = imputer.transform(part).select(
+            "League", "Season", "Team1", "Team2", "Target", *imputer.outputCols())
+        filled = rows if filled is None else filled.unionByName(rows, allowMissingColumns=True)
+    return round_doubles(filled)
 
 
 def model_feature_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per flagship league: the ordered model inputs left after dropping inputs that are NULL
     in every one of the league's training matchups."""
-    med = median_impute_report(spark, folder)
-    return med.select("League", "Position", "FeatureColumn")
+    matchups = _league_matchups(spark, folder)
+    inputs = model_input_columns(matchups)
+    # One row per league with each input's number of values.
+    known = {r["League"]: r for r in matchups.groupBy("League").agg(
+        *[F.count(c).alias(c) for c in inputs]).collect()}
+    matchups.unpersist()
+    rows = [(league, i + 1, c) for league in FLAGSHIP_LEAGUES if league in known
+            for i, c in enumerate(c for c in inputs if known[league][c])]
+    return spark.createDataFrame(rows, "League string, Position int, FeatureColumn string")
 
 
 def fit_win_model_report(spark: SparkSession, folder: str,
