@@ -142,13 +142,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.collect_list(F.struct("start_byte", "end_byte")).alias("_gaps"))
     joined = docs.join(gone, docs[id_col] == gone["_doc"], "left")
     gaps = F.col("_gaps")
-    # Only changed texts go through Python.
-    changed = joined.where(gaps.isNotNull()).withColumn(text_col, _without(text_col, gaps))
-    changed = changed.where(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"))
+    text = F.col(text_col)
+    # Only changed texts go through Python; one pass over the join, so texts are shuffled once.
+    cut = joined.withColumn(text_col, F.when(gaps.isNull(), text).otherwise(
+        _without(F.when(gaps.isNotNull(), text), gaps)))
+    cut = cut.where(gaps.isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
     if length_col:
-        changed = changed.withColumn(length_col, F.length(text_col).cast(
-            docs.schema[length_col].dataType))
-    return joined.where(gaps.isNull()).select(*docs.columns).union(changed.select(*docs.columns))
+        cut = cut.withColumn(length_col, F.when(gaps.isNull(), F.col(length_col)).otherwise(
+            F.length(text_col).cast(docs.schema[length_col].dataType)))
+    return cut.select(*docs.columns)
 
 
 def repeated_passages_report(spark: SparkSession, sf_dir: str) -> DataFrame:
