@@ -7,17 +7,19 @@ the slots must map one to one between question and document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.llm.words import BYTE_CODES, LOWER_CODES, blocks, mix, span_hashes, window_hashes
+from bracketry.llm.words import (BYTE_CODES, LOWER_CODES, Block, blocks, mix, span_hashes,
+                                 window_hashes)
 
 WINDOW = 8
-#: Fixed words that a window needs, so that rows of bare numbers or names match nothing.
+#: Fixed words that a window needs, so that rows of bare numbers or names match nothing. A question
+#: shorter than WINDOW that has fewer is compared word by word.
 LEAST_FIXED = 4
 #: Share of a question's windows that a document must hold.
 LEAST_SHARE = 0.5
@@ -45,11 +47,41 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(block.word_hashes())
 
 
-def templates(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None
-              ) -> Iterator[pa.RecordBatch]:
-    """Windows of each text as (id, window, place, value): its template hash, its first word's
-    place, and the hash of that word if it fills a slot. ``bits`` leaves out windows that no
-    question can have."""
+def _windows(block: Block, words: np.ndarray, kind: np.ndarray, size: int
+             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashes of all runs of ``size`` words, each run's first word, and whether that is a slot.
+
+    What stands before a word decides whether it is a name or a unit, and a question's first word
+    has nothing before it. So a run that starts with a name or unit also comes with the word itself
+    in that place, as it would be at the start of a question."""
+    fixed = np.concatenate([[0], np.cumsum(kind == 0)])
+
+    def enough(first: np.ndarray) -> np.ndarray:
+        return fixed[first + size] - fixed[first + 1] + (kind[first] != NUMBER) >= LEAST_FIXED
+
+    if size < WINDOW:
+        hashes, first = window_hashes(words, block.word_offsets, size)
+        few = ~enough(first)
+        yield hashes[few], first[few], np.zeros(few.sum(), bool)
+    if size >= LEAST_FIXED:
+        coded = np.where(kind > 0, BYTE_CODES[kind.astype(np.uint8)], words)
+        rest, second = window_hashes(coded, block.word_offsets, size - 1)
+        inside = ~np.isin(second, block.word_offsets)
+        rest, first = rest[inside], second[inside] - 1
+        good = fixed[first + size] - fixed[first] >= LEAST_FIXED
+        yield mix(rest + coded[first])[good], first[good], kind[first[good]] > 0
+        good = enough(first) & ((kind[first] == NAME) | (kind[first] == UNIT))
+        yield mix(rest[good] + words[first[good]]), first[good], np.zeros(good.sum(), bool)
+
+
+def templates(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None,
+              short: Iterable[int] = ()) -> Iterator[pa.RecordBatch]:
+    """Windows of each text as (id, window, place, value, size): its template hash, its first
+    word's place, the hash of that word if it fills a slot, and its number of words.
+
+    With ``bits``, which leaves out windows that no question can have, texts are documents and also
+    have windows of the sizes in ``short``. Without, they are questions, and one of fewer than
+    WINDOW words is a single window."""
     units = _unit_hashes()
     for batch in batches:
         for block in blocks(batch["text"]):
@@ -67,24 +99,30 @@ def templates(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None
             kind = np.zeros(len(words), np.uint64)
             kind[_CAPITAL[block.data[starts]] & ~sentence] = NAME
             kind[digits[ends] > digits[starts]] = NUMBER
-            after = np.flatnonzero(kind[:-1] == NUMBER) + 1
+            owner = block.text_of_word
+            after = np.flatnonzero((kind[:-1] == NUMBER) & (owner[1:] == owner[:-1])) + 1
             at = np.searchsorted(units, words[after]).clip(max=len(units) - 1)
             kind[after[units[at] == words[after]]] = UNIT
-            hashes, first = window_hashes(np.where(kind > 0, BYTE_CODES[kind.astype(np.uint8)],
-                                                   words), block.word_offsets, WINDOW)
-            fixed = np.concatenate([[0], np.cumsum(kind == 0)])
-            good = fixed[first + WINDOW] - fixed[first] >= LEAST_FIXED
-            if bits is not None:
-                slot = hashes & np.uint64(FILTER_BITS - 1)
-                good &= bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
-            hashes, first = hashes[good], first[good]
-            owner = block.text_of_word[first]
-            yield pa.RecordBatch.from_pydict({
-                "id": batch["id"].take(pa.array(block.first + owner)),
-                "window": hashes.view(np.int64),
-                "place": first - block.word_offsets[owner],
-                "value": pa.array(mix(words[first] + kind[first]).view(np.int64),
-                                  mask=kind[first] == 0)})
+            lengths = np.diff(block.word_offsets)
+            sizes = short if bits is not None else np.unique(lengths[(lengths > 0)
+                                                                     & (lengths < WINDOW)])
+            for size in (WINDOW, *sizes):
+                for hashes, first, slot in _windows(block, words, kind, int(size)):
+                    if bits is not None:
+                        at = hashes & np.uint64(FILTER_BITS - 1)
+                        bit = (at & np.uint64(7)).astype(np.uint8)
+                        good = bits[at >> np.uint64(3)] >> bit & 1 > 0
+                    else:
+                        good = np.minimum(lengths[owner[first]], WINDOW) == size
+                    hashes, first, slot = hashes[good], first[good], slot[good]
+                    text = owner[first]
+                    yield pa.RecordBatch.from_pydict({
+                        "id": batch["id"].take(pa.array(block.first + text)),
+                        "window": hashes.view(np.int64),
+                        "place": first - block.word_offsets[text],
+                        "value": pa.array(mix(words[first] + kind[first]).view(np.int64),
+                                          mask=~slot),
+                        "size": np.full(len(first), size, np.int64)})
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -95,24 +133,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     n_windows of the question's item_windows stand in the document, half of them at least, and
     eight at least or all it has. A window counts only where the slot values on the same
     alignment fit together: one value of the question stands for one value of the document.
-    Questions of fewer than WINDOW words, null and empty texts, and null ids match nothing;
-    rows that repeat an id count as one text."""
-    schema = "id long, window long, place long, value long"
+    A question of fewer than WINDOW words is one window, so it must stand there as a whole; if it
+    has fewer than LEAST_FIXED fixed words, its numbers and names must be the same too. Null and
+    empty texts and null ids match nothing; rows that repeat an id count as one text."""
+    schema = "id long, window long, place long, value long, size long"
     items = benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).mapInArrow(
-            lambda x: templates(x, None), schema).select(
+            templates, schema).select(
         F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
-        F.col("value").alias("item_value")).distinct()
+        F.col("value").alias("item_value"), "size").distinct()
     # The filter's size is fixed; with a larger benchmark it lets more windows through to the join.
-    held = items.select(F.pmod("window", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct()
+    held = items.select(F.pmod("window", F.lit(FILTER_BITS)).cast("int").alias("bit"),
+                        "size").distinct().toPandas()
     flags = np.zeros(FILTER_BITS, np.uint8)
-    flags[held.toPandas()["bit"].to_numpy(np.int64)] = 1
+    flags[held["bit"].to_numpy(np.int64)] = 1
     bits = np.packbits(flags, bitorder="little")
+    short = sorted(set(held["size"].tolist()) - {WINDOW})
 
     found = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            lambda x: templates(x, bits), schema).withColumnRenamed("id", "doc_id")
-    aligned = found.join(items, "window").withColumn("shift", F.col("place") - F.col("item_place"))
+            lambda x: templates(x, bits, short), schema).select(
+        F.col("id").alias("doc_id"), "window", "place", "value")
+    aligned = found.join(items.drop("size"), "window").withColumn(
+        "shift", F.col("place") - F.col("item_place"))
     line = ["doc_id", "item_id", "shift"]
     clash = (aligned.where("item_value is not null").groupBy(*line, "item_value")
              .agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a != b")

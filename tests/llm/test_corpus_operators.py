@@ -114,6 +114,21 @@ def test_benchmark_questions_with_other_values_are_found(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_questions_are_found_inside_sentences(spark):
+    # Questions made up for the test, of 15, 6, 5, 3 and 9 words.
+    questions = ["Which of these old bridges across the wide river was built before the others were",
+                 "Who painted the ceiling of churches", "What is 12 plus 30", "Define molar mass",
+                 "Seconds pass slowly when nobody in the room speaks"]
+    rows = [(k, f"We asked them today {q} and they went on") for k, q in enumerate(questions)]
+    rows += [(5, "He said What is 13 plus 30 and left"), (6, "Who painted the ceiling of"),
+             (7, "They waited for 12 Seconds pass slowly when nobody in the room speaks"),
+             (8, questions[0]), (9, questions[1].lower())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()}
+    assert found == {(k, k) for k in range(5)} | {(7, 4), (8, 0), (9, 1)}
+
+
 def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
