@@ -17,15 +17,61 @@ from pyspark.sql import functions as F
 from bracketry.llm.text_statistics import (SYMBOL, duplicate_lines, per_text, repeated_words,
                                            word_chars)
 from bracketry.llm.word_tokens import WordTokens
-from bracketry.llm.words import blocks
+from bracketry.llm.words import Block, blocks
 
 #: By script: least and most characters per token, largest share of fallback bytes, and least
-#: entropy of the tokens as a share of what so many different tokens could have.
-BANDS = {"latin": (1.4, 8.0, 0.10, 0.68), "other": (0.3, 8.0, 0.90, 0.50)}
+#: entropy of the tokens as a share of what so many different tokens could have. The vocabulary
+#: has whole syllables and words of Latin and Cyrillic, and of the others single letters or bytes.
+#: The entropy of letters stays the same however long a text is, so its share falls with the length.
+BANDS = {
+    "latin": (1.4, 8.0, 0.10, 0.68), "greek": (0.6, 4.0, 0.10, 0.40),
+    "cyrillic": (1.2, 8.0, 0.10, 0.60), "armenian": (0.6, 4.0, 0.35, 0.40),
+    "hebrew": (0.6, 4.0, 0.10, 0.38), "arabic": (0.7, 4.0, 0.15, 0.40),
+    "devanagari": (0.5, 4.0, 0.30, 0.40), "bengali": (0.5, 4.0, 0.40, 0.40),
+    "tamil": (0.6, 4.0, 0.30, 0.40), "thai": (0.6, 4.0, 0.15, 0.40),
+    "georgian": (0.6, 4.0, 0.15, 0.38), "ethiopic": (0.25, 4.0, 0.95, 0.38),
+    "hangul": (0.4, 4.0, 0.60, 0.45), "kana": (0.45, 4.0, 0.40, 0.45),
+    "han": (0.45, 4.0, 0.40, 0.45), "other": (0.25, 8.0, 0.95, 0.38)}
+#: First and last characters of each script; other characters of one or two bytes count as latin.
+SCRIPTS = {
+    "latin": [(0x1E00, 0x1EFF)], "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
+    "cyrillic": [(0x400, 0x52F)], "armenian": [(0x530, 0x58F)], "hebrew": [(0x590, 0x5FF)],
+    "arabic": [(0x600, 0x6FF), (0x750, 0x77F)], "devanagari": [(0x900, 0x97F)],
+    "bengali": [(0x980, 0x9FF)], "tamil": [(0xB80, 0xBFF)], "thai": [(0xE00, 0xE7F)],
+    "georgian": [(0x10C0, 0x10FF)], "ethiopic": [(0x1200, 0x137F)], "hangul": [(0xAC00, 0xD7A3)],
+    "kana": [(0x3040, 0x30FF)], "han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF)], "other": []}
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
 
+def _script_table() -> np.ndarray:
+    """The number of a character's script by its first two bytes."""
+    names = list(SCRIPTS)
+    table = np.zeros(1 << 16, np.uint8)
+    table[0xE000:] = names.index("other")
+    for name, spans in SCRIPTS.items():
+        for first, last in spans:
+            for code in range(first, last + 1):
+                table[int.from_bytes(chr(code).encode()[:2])] = names.index(name)
+    return table
+
+
+_SCRIPT_OF = _script_table()
+
+
+def scripts(block: Block, chars: np.ndarray) -> np.ndarray:
+    """The number of the script that most characters in each text's words have, for texts with
+    ``chars`` of them."""
+    at = np.flatnonzero(block.data >= 0xC0)
+    after = block.data[np.minimum(at + 1, len(block.data) - 1)]
+    found = _SCRIPT_OF[block.data[at].astype(np.int64) << 8 | after]
+    owner = np.searchsorted(block.offsets, at, "right") - 1
+    counts = np.bincount(owner * len(SCRIPTS) + found, minlength=len(block) * len(SCRIPTS))
+    counts = counts.reshape(len(block), len(SCRIPTS))
+    counts[:, 0] += chars - counts.sum(1)
+    return counts.argmax(1)
+
+
 def piece_bpe(path: str) -> tuple[WordTokens, np.ndarray]:
     """A ``sentencepiece`` model by words, and which of its ids are fallback bytes."""
     from sentencepiece import SentencePieceProcessor
@@ -40,7 +86,7 @@ def piece_bpe(path: str) -> tuple[WordTokens, np.ndarray]:
 _COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens",
             "n_fallback")
 _SCHEMA = ("doc_id long, " + ", ".join(f"{c} long" for c in _COLUMNS)
-           + ", entropy double, latin boolean")
+           + ", entropy double, script string")
 
 
 def token_fertility(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id",
@@ -50,13 +96,14 @@ def token_fertility(docs: DataFrame, tokenizer_path: str | None = None, id_col:
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, chars_per_token,
     fallback_share, token_entropy, base_failed, kept). Fewer than 10 words, or more than 20% of
     them in repeated 5-word windows, fail at once; other texts are kept inside the ``bands`` of
-    their script, which is latin if half of the characters in words take one or two bytes. Null,
-    empty and blank texts have no words and fail. The model file defaults to piece_bpe_32k.model in
-    the folder TOKENIZER_DIR and must exist on executors."""
+    the script that most of their characters in words have, or those of ``other`` if ``bands`` lacks
+    it. Null, empty and blank texts have no words and fail. The model file defaults to
+    piece_bpe_32k.model in the folder TOKENIZER_DIR and must exist on executors."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, fallback = piece_bpe(path)
+        names = pa.array(list(SCRIPTS))
         for batch in batches:
             for block in blocks(batch["text"]):
                 n = len(block)
@@ -78,7 +125,7 @@ def token_fertility(docs: DataFrame, tokenizer_path: str | None = None, id_col:
                     "n_fallback": np.bincount(owner[fallback[ids]], minlength=n),
                     "entropy": np.bincount(text, -share * np.log2(share), n)
                     / np.minimum(most, np.log2(len(fallback)) * 0.6),
-                    "latin": 2 * per_text(block, block.data >= 0xE0) <= chars})
+                    "script": names.take(pa.array(scripts(block, chars)))})
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     chars = F.coalesce(F.try_divide("word_chars", "n_tokens"), F.lit(0.0))
@@ -93,7 +140,9 @@ def token_fertility(docs: DataFrame, tokenizer_path: str | None = None, id_col:
         "chars_per_token": chars, "fallback_share": share, "token_entropy": F.col("entropy"),
         "base_failed": (F.col("n_words") < LEAST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))})
-    good = F.when(F.col("latin"), inside(bands["latin"])).otherwise(inside(bands["other"]))
+    good = inside(bands["other"])
+    for script in bands.keys() - {"other"}:
+        good = F.when(F.col("script") == script, inside(bands[script])).otherwise(good)
     return measured.select("doc_id", *_COLUMNS[:5], "chars_per_token", "fallback_share",
                            "token_entropy", "base_failed",
                            (~F.col("base_failed") & good).alias("kept"))

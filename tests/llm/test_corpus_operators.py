@@ -290,6 +290,51 @@ def test_fertility_counts_match_plain_ones(docs, texts):
     assert found[9].kept and not found[40].kept
 
 
+# The same ordinary sentence in many scripts, written for the test.
+SENTENCES = {
+    "latin": "The small boat left the harbour early in the "
+             "morning and came back with fresh fish before noon.",
+    "greek": "Η μικρή βάρκα έφυγε από το λιμάνι νωρίς το "
+             "πρωί και γύρισε με φρέσκα ψάρια πριν από το μεσημέρι.",
+    "cyrillic": "Маленькая лодка вышла из гавани рано утром и вернулась "
+                "со свежей рыбой ещё до полудня, когда город проснулся.",
+    "armenian": "Փոքր նավակը վաղ առավոտյան դուրս եկավ նավահանգստից և "
+                "կեսօրից առաջ վերադարձավ թարմ ձկով, երբ քաղաքը արթնացավ։",
+    "hebrew": "הסירה הקטנה יצאה מן הנמל מוקדם בבוקר וחזרה "
+              "עם דגים טריים לפני הצהריים כאשר העיר התעוררה.",
+    "arabic": "غادر القارب الصغير الميناء في الصباح الباكر وعاد "
+              "ومعه سمك طازج قبل الظهر عندما استيقظت المدينة.",
+    "devanagari": "छोटी नाव सुबह जल्दी बंदरगाह से निकली और "
+                  "दोपहर से पहले ताज़ी मछली लेकर वापस आ गई।",
+    "bengali": "ছোট নৌকাটি খুব ভোরে বন্দর ছেড়ে গেল "
+               "এবং দুপুরের আগে তাজা মাছ নিয়ে ফিরে এল।",
+    "tamil": "சிறிய படகு அதிகாலையில் துறைமுகத்தை விட்டு புறப்பட்டு மதியத்திற்கு "
+             "முன் புதிய மீன்களுடன் திரும்பி வந்தது, நகரம் அப்போது விழித்தது.",
+    "thai": "เรือ ลำเล็ก ออกจาก ท่าเรือ แต่เช้า และ "
+            "กลับมา พร้อม ปลาสด ก่อน เที่ยง วัน",
+    "georgian": "პატარა ნავი დილით ადრე გავიდა ნავსადგურიდან და "
+                "შუადღემდე დაბრუნდა ახალი თევზით, როცა ქალაქმა გაიღვიძა.",
+    "ethiopic": "ትንሿ ጀልባ በማለዳ ከወደቡ ወጣች እና ከቀትር "
+                "በፊት ትኩስ ዓሣ ይዛ ተመለሰች ከተማዋም ነቃች።",
+    "hangul": "작은 배가 아침 일찍 항구를 떠나 "
+              "정오가 되기 전에 싱싱한 생선을 싣고 돌아왔다.",
+    "kana": "小さな 船は 朝早く 港を 出て、 昼前に "
+            "新しい 魚を たくさん 積んで 町へ 帰って きました。",
+    "han": "小船 清晨 离开 港口， 中午 之前 带着 "
+           "新鲜的 鱼 回来， 城里的 人们 都 醒了。",
+}
+
+
+def test_ordinary_texts_of_every_script_are_kept(spark):
+    # The second half are texts of one letter each, which no script's band should accept.
+    one_letter = [" ".join(t[1] * k for k in range(1, 14)) for t in SENTENCES.values()]
+    docs = spark.createDataFrame(list(enumerate([*SENTENCES.values(), *one_letter])),
+                                 "doc_id long, text string")
+    kept = {r.doc_id for r in token_fertility(docs).where("kept").collect()}
+    assert [name for k, name in enumerate(SENTENCES) if k not in kept] == []
+    assert [name for k, name in enumerate(SENTENCES, len(SENTENCES)) if k in kept] == []
+
+
 def test_archive_round_trip(spark, scratch_dir):
     pages = [(1, "http://a/x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://a/\r\ny", None),
              (4, "u", ""), (5, "u", "one\r\n\r\ntwo"), (-6, "u", "<p>é</p>")]
