@@ -1,19 +1,18 @@
 """Context-tree weighting over bytes: a language model that mixes all context depths.
 
-Every byte is eight binary decisions. A context is the last bytes of the same token, up to DEPTH
-of them, the latest first. Each context node keeps a Krichevsky-Trofimov estimate per decision and
-weighs it against its longer contexts by how well both explain the training text. The deepest
-context is the whole word: words of the training text keep their own share of the probability, less
-a discount that the byte tree spreads over all words. Within a text the estimate goes on learning:
-words it has used become likelier again, at a rate that is mixed over as well.
+Every byte is eight binary decisions. A context is the last bytes of the same text, up to DEPTH of
+them, the latest first, so at the start of a word it is the end of the word before. Each context
+node keeps a Krichevsky-Trofimov estimate per decision and weighs it against its longer contexts by
+how well both explain the training text. Words of the training text also have a share of the
+probability by their frequency. Within a text the estimate goes on learning: words it has used
+become likelier again. The rate of that, and the share of the contexts, are mixed over.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,81 +21,87 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketry.llm.tables import by_group, saved
-from bracketry.llm.words import LOWER_BYTES, blocks
+from bracketry.llm.words import LOWER_BYTES, SPACE_BYTES, Block, blocks
 
 DEPTH = 4
-#: Distinct words under one block of documents.
-BLOCK_WORDS = 250_000
+#: Bytes of text under one block of documents.
+GATHERED_BYTES = 32 << 20
 WORD_END, TEXT_END = 0x20, 0x0A
-LOG_2 = math.log10(2)
 #: How many words of its own a text needs until they weigh as much as the training texts do.
 OWN_WEIGHTS = (300.0, 1000.0, 3000.0, 10_000.0, 100_000.0)
+#: How much of a word's chance comes from its bytes in their contexts, whether it is known or not.
+CONTEXT_SHARES = (0.05, 0.5)
 
 
-def grams(tokens: np.ndarray) -> np.ndarray:
+def token_stream(block: Block) -> Block:
+    """The same texts as words in lower case, each closed by WORD_END, and one TEXT_END."""
+    starts, ends = block.spans
+    sizes = ends - starts
+    closed = np.concatenate([[0], np.cumsum(sizes + 1)])
+    offsets = closed[block.word_offsets] + np.arange(len(block) + 1)
+    data = np.full(offsets[-1], WORD_END, np.uint8)
+    data[offsets[1:] - 1] = TEXT_END
+    shift = np.arange(len(sizes)) + block.text_of_word
+    data[np.arange(sizes.sum()) + np.repeat(shift, sizes)] = LOWER_BYTES[
+        block.data[~SPACE_BYTES[block.data]]]
+    return Block(block.first, data, offsets)
+
+
+def grams(stream: Block) -> np.ndarray:
     """Each byte under its context, as one number: the latest byte of the context is the highest
-    digit and the byte itself the lowest. ``tokens`` holds words, each closed by WORD_END or
-    TEXT_END; bytes before a word count as 0."""
-    closed = np.flatnonzero((tokens == WORD_END) | (tokens == TEXT_END)) + 1
-    starts = np.concatenate([[0], closed[:-1]])
-    place = np.arange(len(tokens)) - np.repeat(starts, closed - starts)
-    out = tokens.astype(np.int64)
+    digit and the byte itself the lowest. Bytes before a text count as 0."""
+    place = np.arange(len(stream.data)) - np.repeat(stream.offsets[:-1], np.diff(stream.offsets))
+    out = stream.data.astype(np.int64)
     for k in range(1, DEPTH + 1):
-        out[k:] |= np.where(place[k:] >= k, tokens[:-k], 0).astype(np.int64) << 8 * (DEPTH + 1 - k)
+        out[k:] |= np.where(place[k:] >= k, stream.data[:-k], 0).astype(np.int64) << 8 * (
+            DEPTH + 1 - k)
     return out
 
 
-class _BlockWords:
-    """Distinct words of some documents, how often the training texts have them, and each
-    document's words by number."""
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the number of each item's value among them."""
+    found = pa.array(values).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy()
+
+
+def _words(stream: Block) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_numbered``, for all tokens in order; the text's end has the key 0."""
+    last = stream.data[(stream.data == WORD_END) | (stream.data == TEXT_END)] == TEXT_END
+    keys = np.zeros(len(last), np.int64)
+    keys[~last] = stream.word_hashes().view(np.int64)
+    return _numbered(keys)
+
+
+_CODEC = pa.Codec("zstd", compression_level=9)
+
+
+class _Gathered:
+    """Some documents, and how often the training texts among them have each word and gram."""
 
     def __init__(self):
-        self.known: dict[int, int] = {}
-        self.tokens = [bytes([TEXT_END])]
-        self.trained = np.zeros(1, np.int64)
-        self.ids, self.held, self.sizes, self.distinct = [], [], [], []
-        self.words, self.counts = [], []
-
-    def add(self, block, ids: pa.Array, held: np.ndarray) -> None:
-        hashes, first, local = np.unique(block.word_hashes(), return_index=True,
-                                         return_inverse=True)
-        data, (starts, ends) = LOWER_BYTES[block.data].tobytes(), block.spans
-        number = np.empty(len(hashes), np.int64)
-        for k, key in enumerate(hashes.tolist()):
-            at = self.known.get(key)
-            if at is None:
-                at = self.known[key] = len(self.known) + 1
-                self.tokens.append(data[starts[first[k]]:ends[first[k]]] + bytes([WORD_END]))
-            number[k] = at
-        grown = np.zeros(len(self.known) + 1, np.int64)
-        grown[:len(self.trained)] = self.trained
-        owner = block.text_of_word
-        grown[number] += np.bincount(local[~held[owner]], minlength=len(hashes))
-        grown[0] += (~held).sum()
-        self.trained = grown
-        pairs, counts = np.unique(owner * max(len(hashes), 1) + local, return_counts=True)
-        self.words.append(number[pairs % max(len(hashes), 1)].astype(np.int32))
-        self.counts.append(counts.astype(np.int32))
-        self.distinct.append(np.bincount(pairs // max(len(hashes), 1), minlength=len(block)))
-        self.sizes.append(np.diff(block.word_offsets))
+        self.size, self.ids, self.held, self.streams = 0, [], [], []
+        self.counts = {"words": [], "grams": []}
+
+    def add(self, block: Block, ids: pa.Array, held: np.ndarray) -> None:
+        stream = token_stream(block)
+        sizes = {"words": np.diff(block.word_offsets) + 1, "grams": np.diff(stream.offsets)}
+        numbered = {"words": _words(stream), "grams": _numbered(grams(stream))}
+        for name, (keys, number) in numbered.items():
+            trained = np.bincount(number[np.repeat(~held, sizes[name])], minlength=len(keys))
+            self.counts[name].append((keys, trained))
+        self.size += len(stream.data)
         self.ids.append(ids)
         self.held.append(held)
+        self.streams.append((_CODEC.compress(stream.data.tobytes(), asbytes=True), stream.offsets))
 
     def row(self, number: int) -> pa.RecordBatch:
-        tokens = b"".join(self.tokens)
-        found, local = np.unique(grams(np.frombuffer(tokens, np.uint8)), return_inverse=True)
-        sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
-        trained = np.bincount(local, np.repeat(self.trained, sizes), len(found)).astype(np.int64)
-        # The text's end has the key 0.
-        keys = np.array([0, *self.known], np.uint64).view(np.int64)
-        cat = np.concatenate
-        texts = {"ids": pa.concat_arrays(self.ids).to_pylist(), "held": cat(self.held),
-                 "sizes": cat(self.sizes), "distinct": cat(self.distinct),
-                 "postings": cat([*self.words, *self.counts]).tobytes(), "tokens": tokens}
-        return pa.RecordBatch.from_pydict({
-            "block": [number], "texts": [zlib.compress(pickle.dumps(texts), 1)], "words": [keys],
-            "word_counts": [self.trained], "grams": [found], "gram_counts": [trained]})
-
+        row = {"block": [number], "texts": [pickle.dumps({
+            "ids": [x.to_pylist() for x in self.ids], "held": self.held, "streams": self.streams})]}
+        for name, counts in self.counts.items():
+            keys, at = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
+            trained = np.bincount(at, np.concatenate([n for _, n in counts]), len(keys))
+            row |= {name: [keys], f"{name[:-1]}_counts": [trained.astype(np.int64)]}
+        return pa.RecordBatch.from_pydict(row)
 
 #: ``texts`` is what scoring needs of a block's documents, packed by the task that read them.
 _BLOCK = ("block long, texts binary, words array<long>, word_counts array<long>, "
@@ -104,45 +109,47 @@ _BLOCK = ("block long, texts binary, words array<long>, word_counts array<long>,
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number, held_words = TaskContext.get().partitionId() << 24, _BlockWords()
+    number, gathered = TaskContext.get().partitionId() << 24, _Gathered()
     for batch in batches:
         held = batch["held"].to_numpy(zero_copy_only=False)
         for block in blocks(batch["text"]):
             part = slice(block.first, block.first + len(block))
-            held_words.add(block, batch["doc_id"].slice(block.first, len(block)), held[part])
-            if len(held_words.known) >= BLOCK_WORDS:
-                yield held_words.row(number)
-                number, held_words = number + 1, _BlockWords()
-    if held_words.ids:
-        yield held_words.row(number)
+            gathered.add(block, batch["doc_id"].slice(block.first, len(block)), held[part])
+            if gathered.size >= GATHERED_BYTES:
+                yield gathered.row(number)
+                number, gathered = number + 1, _Gathered()
+    if gathered.ids:
+        yield gathered.row(number)
 
 
-def _log_gamma(x: Column | np.ndarray, log: Callable = F.log) -> Column | np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Stirling's series, moved up by eight for small arguments."""
     up = x + 8
-    low = log(x * (x + 1) * (x + 2) * (x + 3)) + log((x + 4) * (x + 5) * (x + 6) * (x + 7))
-    return (up - 0.5) * log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) \
+    low = F.log(x * (x + 1) * (x + 2) * (x + 3)) + F.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
+    return (up - 0.5) * F.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) \
         - 1 / (360 * up * up * up) - low
 
 
-def adaptive(scores: np.ndarray, word: np.ndarray, times: np.ndarray,
+def adaptive(spelled: np.ndarray, known: np.ndarray, word: np.ndarray,
              owner: np.ndarray, texts: int) -> np.ndarray:
-    """log10 probability of each text, whose tokens are drawn by the chances 10 ** ``scores`` and
-    by how often the text had them before. Text owner[i] has token word[i] times[i] times, and
-    token 0, its end, once. The order of the tokens does not change the product."""
-    size = 1.0 + np.bincount(owner, times, texts)
-    again = np.flatnonzero(times > 1)
-    plain = scores[0] + np.bincount(owner, scores[word], texts)
+    """log10 probability of each text. Token i is word[i] of text owner[i]; its chance is a mixture
+    of e ** spelled[i], e ** known[i] and how often the text had that word before."""
+    order = np.lexsort((word, owner))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (np.diff(word[order]) != 0) | (np.diff(owner[order]) != 0)
+    at = np.arange(len(order))
+    before = np.empty(len(order))
+    before[order] = at - np.maximum.accumulate(np.where(fresh, at, 0))
+    place = at - np.searchsorted(owner, owner)
+    again = np.flatnonzero(before)
     found = []
-    for weight in OWN_WEIGHTS:
-        first = weight * 10 ** scores[word[again]]
-        # The first use is in ``plain``; this is what the later ones add.
-        later = _log_gamma(first + times[again], np.log) - _log_gamma(first + 1, np.log)
-        uses = size - np.bincount(owner[again], times[again] - 1, texts)
-        found.append((plain + uses * math.log10(weight)) / math.log10(math.e)
-                     + np.bincount(owner[again], later, texts)
-                     - _log_gamma(weight + size, np.log) + _log_gamma(np.float64(weight), np.log))
-    return np.logaddexp.reduce(found) / math.log(10) - math.log10(len(OWN_WEIGHTS))
+    for share in CONTEXT_SHARES:
+        chance = np.logaddexp(spelled + math.log(share), known + math.log(1 - share))
+        for weight in OWN_WEIGHTS:
+            each = chance + math.log(weight)
+            each[again] = np.log(np.exp(each[again]) + before[again])
+            found.append(np.bincount(owner, each - np.log(weight + place), texts))
+    return (np.logaddexp.reduce(found) - math.log(len(found))) / math.log(10)
 
 
 def _estimate(zeros: Column, ones: Column) -> Column:
@@ -208,7 +215,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     true. Repeated rows are scored and learned from each.
 
     Documents are gathered in blocks that list each distinct word and gram once, so the joins
-    with the corpus-wide counts grow with the blocks' vocabularies and not with all words."""
+    with the corpus-wide counts grow with the blocks' vocabularies and not with all text."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(held_out, F.lit(True)).alias("held"))
     gathered = saved(rows.mapInArrow(_gather, _BLOCK), "language-model-blocks")
@@ -241,37 +248,40 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_group(batches, "block"):
             place, value = table["place"].to_numpy(), table["value"].to_numpy()
-            text = pickle.loads(zlib.decompress(
-                table["texts"][int(np.flatnonzero(place == 0)[0])].as_py()))
+            text = pickle.loads(table["texts"][int(np.flatnonzero(place == 0)[0])].as_py())
             n = np.empty(place.max())
             n[place[place > 0] - 1] = value[place > 0]
             chance = np.empty(-place.min())
             chance[-place[place < 0] - 1] = value[place < 0]
-            tokens = np.frombuffer(text["tokens"], np.uint8)
-            local = np.unique(grams(tokens), return_inverse=True)[1]
-            ends = np.flatnonzero((tokens == WORD_END) | (tokens == TEXT_END)) + 1
-            starts = np.concatenate([[0], ends[:-1]])
-            scores = np.add.reduceat(chance[local], starts)
-            if total:
-                own = np.maximum(n - discount, 0) / total
-                scores = np.logaddexp2(np.log2(own, where=own > 0, out=np.full(len(own), -np.inf)),
-                                       scores / LOG_2 + np.log2(discount * known / total)) * LOG_2
-            word, times = np.frombuffer(text["postings"], np.int32).reshape(2, -1).astype(np.int64)
-            owner = np.repeat(np.arange(len(text["ids"])), text["distinct"])
-
-            def per_text(of_word: np.ndarray) -> np.ndarray:
-                return of_word[0] + np.bincount(owner, times * of_word[word], len(text["ids"]))
-
-            score = adaptive(scores, word, times, owner, len(text["ids"]))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(text["ids"], pa.int64()), "held_out": text["held"],
-                "n_tokens": text["sizes"] + 1,
-                "n_known": per_text((n > 0).astype(float)).astype(np.int64),
-                "train_tokens": np.full(len(score), total), "score": score,
-                "base_score": per_text(np.log10(n + 1) - base),
-                "bits_per_byte": -score / LOG_2 / per_text((ends - starts).astype(float))}
-            ).select(["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
-                      "score", "bits_per_byte"])
+            streams = [Block(0, np.frombuffer(pa.decompress(data, int(offsets[-1]), "zstd"),
+                                              np.uint8), offsets)
+                       for data, offsets in text["streams"]]
+            word_keys = np.unique(np.concatenate([_words(x)[0] for x in streams]))
+            gram_keys = np.unique(np.concatenate([_numbered(grams(x))[0] for x in streams]))
+            for stream, ids, held in zip(streams, text["ids"], text["held"]):
+                keys, number = _numbered(grams(stream))
+                closed = (stream.data == WORD_END) | (stream.data == TEXT_END)
+                starts = np.concatenate([[0], np.flatnonzero(closed)[:-1] + 1])
+                spelled = np.add.reduceat(chance[np.searchsorted(gram_keys, keys)][number],
+                                          starts) * math.log(10)
+                keys, word = _words(stream)
+                seen = n[np.searchsorted(word_keys, keys)][word]
+                owner = np.searchsorted(stream.offsets, starts, "right") - 1
+                known_chance = spelled
+                if total:
+                    own = np.maximum(seen - discount, 0) / total
+                    known_chance = np.logaddexp(
+                        np.log(own, where=own > 0, out=np.full(len(own), -np.inf)),
+                        spelled + math.log(discount * known / total))
+                score = adaptive(spelled, known_chance, word, owner, len(ids))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(ids, pa.int64()), "held_out": held,
+                    "n_tokens": np.bincount(owner, minlength=len(ids)),
+                    "n_known": np.bincount(owner[seen > 0], minlength=len(ids)),
+                    "train_tokens": np.full(len(ids), total, np.int64),
+                    "base_score": np.bincount(owner, np.log10(seen + 1) - base, len(ids)),
+                    "score": score,
+                    "bits_per_byte": -score / math.log10(2) / np.diff(stream.offsets)})
 
     return values.union(texts).repartition("block").sortWithinPartitions("block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "

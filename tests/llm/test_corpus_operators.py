@@ -16,7 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bracketry.llm.benchmark_leaks import benchmark_leaks, without_leaks
-from bracketry.llm.context_tree import DEPTH, OWN_WEIGHTS, hash_fold, score_texts
+from bracketry.llm.context_tree import (CONTEXT_SHARES, DEPTH, OWN_WEIGHTS, hash_fold,
+                                        score_texts)
 from bracketry.llm.language_mix import in_one_language, language_mix
 from bracketry.llm.near_duplicates import keep_one_of_each, near_duplicates
 from bracketry.llm.packing import SEQUENCE, pack, plan
@@ -173,19 +174,22 @@ def test_context_tree_matches_plain_recursion(docs, texts):
     count = Counter(w for k, t in texts.items() if not held[k] for w in [*words(t), b"\n"])
     nodes, longer = {}, defaultdict(set)
 
-    def decisions(word):
-        full = word if word == b"\n" else word + b" "
-        for i, byte in enumerate(full):
+    def decisions(tokens, at=0):
+        # Of all tokens from number ``at`` on, each byte after the bytes before it in the text.
+        full = [t if t == b"\n" else t + b" " for t in tokens]
+        first, full = len(b"".join(full[:at])), b"".join(full)
+        for i, byte in enumerate(full[first:], first):
             context = tuple(full[i - j] if i >= j else 0 for j in range(1, DEPTH + 1))
             for k in range(8):
                 yield context, (byte | 256) >> 8 - k, byte >> 7 - k & 1
 
-    for word, n in count.items():
-        for context, node, bit in decisions(word):
-            for depth in range(DEPTH + 1):
-                nodes.setdefault((context[:depth], node), [0, 0])[bit] += n
-                if depth:
-                    longer[context[:depth - 1], node].add(context[:depth])
+    steps = Counter(x for k, t in texts.items() if not held[k]
+                    for x in decisions([*words(t), b"\n"]))
+    for (context, node, bit), n in steps.items():
+        for depth in range(DEPTH + 1):
+            nodes.setdefault((context[:depth], node), [0, 0])[bit] += n
+            if depth:
+                longer[context[:depth - 1], node].add(context[:depth])
 
     def own(key):
         a, b = nodes[key]
@@ -209,21 +213,24 @@ def test_context_tree_matches_plain_recursion(docs, texts):
     total, seen = sum(count.values()), Counter(count.values())
     discount = seen[1] / (seen[1] + 2 * seen[2])
 
-    def score(word):
-        spelled = sum(math.log(p if bit else 1 - p) for context, node, bit in decisions(word)
+    def score(tokens, at):
+        spelled = sum(math.log(p if bit else 1 - p)
+                      for context, node, bit in decisions(tokens[:at + 1], at)
                       for p in [one(context, node)])
-        return np.logaddexp(spelled + math.log(discount * len(count) / total), math.log(
-            max(count[word] - discount, 1e-300) / total)) / math.log(10)
+        known = max(count[tokens[at]] - discount, 0) / total
+        return math.exp(spelled), known + math.exp(spelled) * discount * len(count) / total
 
     def in_order(tokens):
         # One token after the other, each by its own chance and by how often it came before.
-        chances, ways = {t: 10 ** score(t) for t in set(tokens)}, []
-        for weight in OWN_WEIGHTS:
-            before, way = Counter(), 0.0
-            for i, t in enumerate(tokens):
-                way += math.log((weight * chances[t] + before[t]) / (weight + i))
-                before[t] += 1
-            ways.append(way)
+        chances, ways = [score(tokens, i) for i in range(len(tokens))], []
+        for share in CONTEXT_SHARES:
+            for weight in OWN_WEIGHTS:
+                before, way = Counter(), 0.0
+                for i, (t, (spelled, known)) in enumerate(zip(tokens, chances)):
+                    chance = share * spelled + (1 - share) * known
+                    way += math.log((weight * chance + before[t]) / (weight + i))
+                    before[t] += 1
+                ways.append(way)
         return (np.logaddexp.reduce(ways) - math.log(len(ways))) / math.log(10)
 
     found = {r.doc_id: r for r in score_texts(docs, hash_fold("doc_id", 7) == 2).collect()}
@@ -238,6 +245,17 @@ def test_context_tree_matches_plain_recursion(docs, texts):
             assert r.score == pytest.approx(in_order(tokens), rel=1e-7)
 
 
+def test_word_order_counts_in_the_score(spark):
+    line = "the old boat left its harbour early and came back before noon".split()
+    mixed = random.Random(1).sample(line, len(line))
+    rows = [(k, " ".join(line * 3)) for k in range(20)]
+    rows += [(90, " ".join(line)), (91, " ".join(mixed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") >= 90).collect()}
+    assert found[90].base_score == pytest.approx(found[91].base_score)
+    assert found[90].score > found[91].score + 5
+
+
 def test_languages_are_learned_and_mixed(spark):
     sounds = {"aa": "aeiklmn", "bb": "oursztp", "cc": "ÿéèùçôb"}
     rows = [(100 * j + k, " ".join(prose(100 * j + k, 40, s)), lang)
