@@ -16,15 +16,16 @@ LEAGUE_BOUNDARY = 3000
 HOLDOUT_CUTOFFS = {"M": 2021, "W": 2022}
 
 
-def canonical_matchups(games: DataFrame) -> DataFrame:
+def canonical_matchups(games: DataFrame, *also: str) -> DataFrame:
     """``Team1`` = the lower id, ``Team2`` = the higher, ``Target`` = 1 if ``Team1`` won.
 
-    Repeated games are kept. Rows without Season or either team id are left out.
+    Repeated games are kept, and so are the columns ``also``. Rows without Season or either team id
+    are left out.
     """
     ok = F.col("Season").isNotNull() & F.col("WTeamID").isNotNull() & F.col("LTeamID").isNotNull()
     t1, t2 = lower_first("WTeamID", "LTeamID")
     return games.filter(ok).select(
-        "League", "Season", "GameSeq", t1.alias("Team1"), t2.alias("Team2"),
+        "League", "Season", *also, "GameSeq", t1.alias("Team1"), t2.alias("Team2"),
         (F.col("WTeamID") == t1).cast("int").alias("Target"))
 
 

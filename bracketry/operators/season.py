@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bracketry.functions.columns import ratio
+
 TEAM_SEASON = ["League", "Season", "TeamID"]
 
 # The season aggregates, in output order: (name, aggregate, input column).
@@ -115,6 +117,26 @@ def recent_form(team_games: DataFrame, n: int = 10, keys: list[str] = TEAM_SEASO
         *[F.avg(F.col(src)).cast("double").alias(name) for name, src in RECENT_FORM])
 
 
+def form_before_day(team_games: DataFrame) -> DataFrame:
+    """What was known of a team before each day it played: (League, Season, TeamID, DayNum, Games,
+    WinPct, Margin, NetRtg) over its games of earlier days in the season, never the same day.
+
+    Games are 0 and means NULL on a team's first day; games without a rating are skipped in NetRtg
+    only. Games add up per day first, so the running sums pass over a row per team and day."""
+    def total(name: str) -> F.Column:
+        return F.sum(name).over(Window.partitionBy(*TEAM_SEASON).orderBy("DayNum")
+                                .rangeBetween(Window.unboundedPreceding, -1))
+
+    daily = team_games.groupBy(*TEAM_SEASON, "DayNum").agg(
+        F.count("*").alias("Games"), F.sum("Win").alias("Wins"), F.sum("ScoreDiff").alias("Points"),
+        F.count("NetRtg").alias("Rated"), F.sum("NetRtg").alias("Rating"))
+    return daily.select(
+        *TEAM_SEASON, "DayNum", F.coalesce(total("Games"), F.lit(0)).alias("Games"),
+        ratio(total("Wins"), total("Games")).alias("WinPct"),
+        ratio(total("Points"), total("Games")).alias("Margin"),
+        ratio(total("Rating"), total("Rated")).alias("NetRtg"))
+
+
 def schedule_strength(team_games: DataFrame, keys: list[str] = TEAM_SEASON,
                       records: DataFrame | None = None) -> DataFrame:
     """``SOS_WinPct``: mean over a team's games of the opponent's full-season win share.

@@ -11,16 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators.matchups import (canonical_matchups, model_input_columns,
+from bracketry.operators.games import (efficiency_ratings, game_context_flags, possessions,
+                                       team_game_unpivot)
+from bracketry.operators.matchups import (canonical_matchups, model_input_columns, pair_features,
                                           parse_matchup_id, route_league, season_holdout)
 from bracketry.operators.model import MedianImputer, ModelConfig, predict_win_probability
+from bracketry.operators.season import form_before_day
 from bracketry.plans.common import round_doubles
 from bracketry.plans.features import build_team_features, load_feature_inputs, persist_table
 from bracketry.plans.forecast import (FLAGSHIP_LEAGUES, fit_leagues, prepare_inputs,
                                       run_forecast, score_requests, scoring_matchups,
                                       training_matchups)
 from bracketry.session import run_folder
-from bracketry.sources.tables import read_predictions, read_table, reject_null_keys
+from bracketry.sources.tables import load_games, read_predictions, read_table, reject_null_keys
 
 
 def _tourney(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +39,17 @@ def canonical_matchups_report(spark: SparkSession, folder: str) -> DataFrame:
     return canonical_matchups(_tourney(spark, folder))
 
 
+def pregame_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every regular-season game as a labelled pair with both teams' form before that day.
+
+    Rows to train a model on that never see the day of the game or later."""
+    games = load_games(spark, folder, "regular_detailed")
+    sides = efficiency_ratings(possessions(game_context_flags(team_game_unpivot(games))))
+    return round_doubles(pair_features(
+        canonical_matchups(games, "DayNum"), form_before_day(sides),
+        ["Games", "WinPct", "Margin", "NetRtg"], keys=("League", "Season", "DayNum")))
+
+
 def season_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled postseason games of the flagship leagues split into train and valid sides."""
     return season_holdout(canonical_matchups(_tourney(spark, folder)))

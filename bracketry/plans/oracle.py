@@ -473,6 +473,31 @@ SELECT Season, SystemName, count(*) AS Teams,
 FROM j GROUP BY Season, SystemName"""
 
 
+_FORM = ["WinPct", "Margin", "NetRtg"]
+
+
+def _pregame(side: str, prefix: str) -> str:
+    return f"{side}.Games AS {prefix}_Games, " + ", ".join(
+        _r(f"{side}.{c}", f"{prefix}_{c}") for c in _FORM)
+
+
+# Every game with both teams' form over the earlier days of the season.
+PREGAME_MATCHUPS_SQL = f"""WITH {TEAM_GAMES_CTE},
+f AS (
+  SELECT DISTINCT League, Season, TeamID, DayNum, count(*) OVER w AS Games, avg(Win) OVER w AS WinPct,
+         avg(ScoreDiff) OVER w AS Margin, avg(NetRtg) OVER w AS NetRtg
+  FROM tg WINDOW w AS (PARTITION BY League, Season, TeamID ORDER BY DayNum
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+g AS (SELECT *, least(WTeamID, LTeamID) AS Team1, greatest(WTeamID, LTeamID) AS Team2 FROM d)
+SELECT g.League, g.Season, g.DayNum, g.GameSeq, Team1, Team2,
+  CAST(WTeamID = Team1 AS INTEGER) AS Target,
+  {_pregame("a", "T1")}, {_pregame("b", "T2")},
+  a.Games - b.Games AS D_Games, {", ".join(_r(f"a.{c} - b.{c}", f"D_{c}") for c in _FORM)}
+FROM g JOIN f a ON (a.League, a.Season, a.DayNum, a.TeamID) = (g.League, g.Season, g.DayNum, Team1)
+JOIN f b ON (b.League, b.Season, b.DayNum, b.TeamID) = (g.League, g.Season, g.DayNum, Team2)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL for every report with an exact SQL statement."""
     return {
@@ -502,6 +527,7 @@ def oracle_queries() -> dict[str, str]:
         "offense_defense_profile": OFFENSE_DEFENSE_PROFILE_SQL,
         "top_net_rating_teams": TOP_NET_RATING_TEAMS_SQL,
         "canonical_matchups": CANONICAL_MATCHUPS_SQL,
+        "pregame_matchups": PREGAME_MATCHUPS_SQL,
         "season_holdout": SEASON_HOLDOUT_SQL,
         "parse_matchup_ids": PARSE_MATCHUP_IDS_SQL,
         "route_league": ROUTE_LEAGUE_SQL,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketry.functions.columns import clip
+from bracketry.operators.bracket import advancement_odds
 from bracketry.operators.diagnostics import equal_width_histogram, latest_season
 from bracketry.operators.elo import (EloConfig, elo_expectation, elo_game_trajectory,
                                      elo_ratings, elo_with_carryover, pregame_expectation)
@@ -231,3 +232,9 @@ def conference_strength(spark: SparkSession, folder: str) -> DataFrame:
         *conference, "Teams", "MeanElo",
         F.coalesce("NonConfGames", F.lit(0)).cast("bigint").alias("NonConfGames"),
         "NonConfWinShare"))
+
+
+def bracket_advancement_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league-season: the best teams by end-of-season Elo in a seeded knockout bracket, with
+    each one's chance to win every round."""
+    return round_doubles(advancement_odds(_ratings(spark, folder)), 9)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.operators.games import (GAME_KEYS, game_context_flags, possessions,
+from bracketry.operators.adjusted import opponent_adjusted
+from bracketry.operators.games import (GAME_KEYS, efficiency_ratings,
+                                       game_context_flags, possessions,
                                        rebound_turnover_rates, shooting_rates,
                                        team_game_metrics, team_game_unpivot)
 from bracketry.operators.season import (TEAM_SEASON, consensus_rank, last_n_games,
@@ -28,6 +30,10 @@ def _team_games(spark: SparkSession, folder: str) -> DataFrame:
     return team_game_metrics(load_games(spark, folder, "regular_detailed"))
 
 
+def _rated(games: DataFrame) -> DataFrame:
+    return efficiency_ratings(possessions(team_game_unpivot(games)))
+
+
 # ---- per team-game rows -------------------------------------------------------------------
 
 def team_game_unpivot_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,3 +176,11 @@ def ranking_system_agreement(spark: SparkSession, folder: str, day: int = 133) -
         F.count("*").alias("Teams"),
         F.try_divide(F.covar_pop(r, c), F.stddev_pop(r) * F.stddev_pop(c)).alias("Agreement"))
     return round_doubles(out)
+
+
+def opponent_adjusted_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team-season: offensive and defensive rating corrected for the opponents met.
+
+    Games without a recorded box score (no field-goal attempts on either side) don't count."""
+    games = load_games(spark, folder, "regular_detailed").where("WFGA != 0 or LFGA != 0")
+    return round_doubles(opponent_adjusted(_rated(games)), 9)

@@ -9,12 +9,13 @@ follows the order of the rows in the file (the tie-breaker for games on the same
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketry.sources.tables import SCHEMAS, conform, table_path
+from bracketry.sources.tables import SCHEMAS, conform, read_table, table_path
 
 # Files of each table per league prefix, in the download's naming.
 LEAGUE_FILES = {
@@ -91,3 +92,14 @@ def convert_competition_folder(spark: SparkSession, csv_dir: str, out_dir: str,
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(table_path(out_dir, name))
     return list(tables)
+
+
+def import_games(spark: SparkSession, csv_dir: str, out_dir: str, leagues=LEAGUES) -> DataFrame:
+    """Convert the folder as :func:`convert_competition_folder` does and return the rows of all game
+    tables in one, repeats kept, with ``SourceTable`` in front. Box counts are NULL in tables that
+    have none."""
+    convert_competition_folder(spark, csv_dir, out_dir, leagues)
+    columns = ["League", *[c for c, _ in SCHEMAS["regular_detailed"] if c != "League"]]
+    parts = [_with_missing(read_table(spark, out_dir, name), "regular_detailed").select(
+        F.lit(name).alias("SourceTable"), *columns) for name in GAME_TABLES]
+    return reduce(DataFrame.union, parts)
