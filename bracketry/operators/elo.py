@@ -29,6 +29,7 @@ class EloConfig:
     scale: float = 400.0     # logistic scale of the expectation
 
 
+BY_DAY_SCHEMA = "League string, Season int, DayNum int, TeamID bigint, Elo double"
 FINAL_SCHEMA = "League string, Season int, TeamID bigint, Elo double"
 TRAJECTORY_SCHEMA = ("League string, Season int, DayNum int, GameSeq bigint, WTeamID bigint, "
                      "LTeamID bigint, WEloBefore double, LEloBefore double, Delta double")
@@ -49,6 +50,70 @@ def _ordered_games(games: DataFrame) -> DataFrame:
             .sortWithinPartitions("League", "Season", "DayNum", "GameSeq"))
 
 
+def _change(cfg: EloConfig):
+    """What a game adds to the winner's rating and takes from the loser's."""
+    # A closure, so that executors need nothing but pandas to run the folds.
+    k, hfa, scale = cfg.k, cfg.hfa, cfg.scale
+
+    def change(winner: float, loser: float, margin: float, venue: int) -> float:
+        from math import log
+
+        expect = 1.0 / (1.0 + 10.0 ** (-(winner + hfa * venue - loser) / scale))
+        weight = log(abs(margin) + 1.0) * 2.2 / (0.001 * (winner - loser) + 2.2)
+        return k * weight * (1.0 - expect)
+
+    return change
+
+
+def elo_by_day(games: DataFrame, known: DataFrame, config: EloConfig = EloConfig()) -> DataFrame:
+    """Ratings at the end of every day that a team played: (League, Season, DayNum, TeamID, Elo).
+
+    ``known`` holds the ratings (League, Season, TeamID, Elo) that the league-seasons' first games in
+    ``games`` start from; other teams start at the base. So a season can be taken up again at
+    any day, given the ratings before it."""
+    base, change = config.base, _change(config)
+
+    def fold(batches):
+        import pandas as pd
+
+        day = None  # League, Season, DayNum
+        ratings: dict = {}
+        played: set = set()
+
+        def day_rows():
+            return [(*day, team, ratings[team]) for team in played]
+
+        for pdf in batches:
+            done = []
+            for *now, w, l, margin, venue, start in zip(*(pdf[c].tolist() for c in (
+                    "League", "Season", "DayNum", "WTeamID", "LTeamID", "Margin", "Venue", "Start"))):
+                if now != day:
+                    done += day_rows()
+                    if day is None or now[:2] != day[:2]:
+                        ratings = {}
+                    day, played = now, set()
+                if start:
+                    ratings[w] = margin
+                    continue
+                winner, loser = ratings.get(w, base), ratings.get(l, base)
+                delta = change(winner, loser, margin, venue)
+                ratings[w], ratings[l] = winner + delta, loser - delta
+                played |= {w, l}
+            if done:
+                yield pd.DataFrame(done, columns=["League", "Season", "DayNum", "TeamID", "Elo"])
+        if played:
+            yield pd.DataFrame(day_rows(), columns=["League", "Season", "DayNum", "TeamID", "Elo"])
+
+    starts = known.select(
+        "League", "Season", F.lit(-1).alias("DayNum"), F.lit(0).cast("long").alias("GameSeq"),
+        F.col("TeamID").alias("WTeamID"), F.col("TeamID").alias("LTeamID"),
+        F.col("Elo").alias("Margin"), F.lit(0).alias("Venue"), F.lit(True).alias("Start"))
+    rows = _slim_games(games).withColumn("Start", F.lit(False)).unionByName(starts)
+    ordered = rows.repartition("League", "Season").sortWithinPartitions(
+        "League", "Season", F.desc("Start"), "DayNum", "GameSeq")
+    return ordered.mapInPandas(fold, BY_DAY_SCHEMA)
+
+
 def elo_with_carryover(games: DataFrame, keep: float = 0.75,
                        config: EloConfig = EloConfig()) -> DataFrame:
     """Ratings that outlive the season: (League, Season, TeamID, StartElo, Elo).
@@ -56,11 +121,9 @@ def elo_with_carryover(games: DataFrame, keep: float = 0.75,
     A team starts at the base, or at its last rating with the distance to the base cut to
     ``keep``. Takes the games of :func:`elo_ratings`; a league's seasons depend on each other, so
     one task folds a league, with memory for its teams only."""
-    k, base, hfa, scale = config.k, config.base, config.hfa, config.scale
+    base, change = config.base, _change(config)
 
     def fold(batches):
-        import math
-
         import pandas as pd
 
         names = ["League", "Season", "TeamID", "StartElo", "Elo"]
@@ -83,9 +146,7 @@ def elo_with_carryover(games: DataFrame, keep: float = 0.75,
                     if team not in now:
                         start = base + keep * (last.get(team, base) - base)
                         now[team] = [start, start]
-                gap = now[w][1] - now[l][1]
-                expect = 1.0 / (1.0 + 10.0 ** (-(gap + hfa * venue) / scale))
-                delta = k * math.log(abs(margin) + 1.0) * 2.2 / (0.001 * gap + 2.2) * (1 - expect)
+                delta = change(now[w][1], now[l][1], margin, venue)
                 now[w][1] += delta
                 now[l][1] -= delta
             if done:
@@ -100,12 +161,9 @@ def elo_with_carryover(games: DataFrame, keep: float = 0.75,
 
 
 def _make_fold(cfg: EloConfig, trajectory: bool, keep_venue: bool = False):
-    # Built as a closure so that executors need nothing but pandas to run it.
-    k, base, hfa, scale = cfg.k, cfg.base, cfg.hfa, cfg.scale
+    base, change = cfg.base, _change(cfg)
 
     def fold(batches):
-        import math
-
         import pandas as pd
 
         key = None
@@ -140,9 +198,7 @@ def _make_fold(cfg: EloConfig, trajectory: bool, keep_venue: bool = False):
                 w, l = winners[i], losers[i]
                 rw = ratings.get(w, base)
                 rl = ratings.get(l, base)
-                expect = 1.0 / (1.0 + 10.0 ** (-(rw + hfa * venues[i] - rl) / scale))
-                weight = math.log(abs(margins[i]) + 1.0) * 2.2 / (0.001 * (rw - rl) + 2.2)
-                delta = k * weight * (1.0 - expect)
+                delta = change(rw, rl, margins[i], venues[i])
                 ratings[w] = rw + delta
                 ratings[l] = rl - delta
                 w_before[i], l_before[i], deltas[i] = rw, rl, delta
