@@ -137,25 +137,21 @@ def form_before_day(team_games: DataFrame) -> DataFrame:
         ratio(total("Rating"), total("Rated")).alias("NetRtg"))
 
 
-def schedule_strength(team_games: DataFrame, keys: list[str] = TEAM_SEASON,
-                      records: DataFrame | None = None) -> DataFrame:
+def schedule_strength(team_games: DataFrame, keys: list[str] = TEAM_SEASON) -> DataFrame:
     """``SOS_WinPct``: mean over a team's games of the opponent's full-season win share.
 
     An opponent met twice counts twice, and its record includes the games against this team.
-    Games are first counted per (team, opponent) pair, so the join with the opponents' records
-    sees one row per pair instead of one per game. ``records`` (keys + ``WinPct``) can be passed
-    when the season summary is already computed, so the team-games are not aggregated twice.
+    Games and wins are first counted per (team, opponent) pair. ``team_games`` has both sides of
+    every game, so what all teams won against an opponent is what it lost: its record is a window
+    sum over these counts, without a join or a second look at the games.
     """
-    league_season = [k for k in keys if k != "TeamID"]
-    if records is None:
-        records = team_games.groupBy(*keys).agg(F.avg("Win").alias("WinPct"))
-    pairs = team_games.groupBy(*keys, "OppTeamID").agg(F.count("*").alias("Met"))
-    opp = records.select(*league_season, F.col("TeamID").alias("OppTeamID"),
-                         F.col("WinPct").alias("OppWinPct"))
-    joined = pairs.join(opp, [*league_season, "OppTeamID"], "left")
-    return joined.groupBy(*keys).agg(
-        (F.sum(F.col("OppWinPct") * F.col("Met")) / F.sum(F.when(
-            F.col("OppWinPct").isNotNull(), F.col("Met")))).cast("double").alias("SOS_WinPct"))
+    opponent = Window.partitionBy(*[k for k in keys if k != "TeamID"], "OppTeamID")
+    pairs = team_games.groupBy(*keys, "OppTeamID").agg(
+        F.count("*").alias("Met"), F.sum("Win").alias("Lost"))
+    games = F.sum("Met").over(opponent)
+    return (pairs.withColumn("OppWinPct", (games - F.sum("Lost").over(opponent)) / games)
+            .groupBy(*keys).agg((F.sum(F.col("OppWinPct") * F.col("Met")) / F.sum("Met"))
+                                .cast("double").alias("SOS_WinPct")))
 
 
 def ranking_snapshot(ranks: DataFrame, day: int = 133) -> DataFrame:

@@ -4,6 +4,7 @@ only in the Elo fold."""
 from __future__ import annotations
 
 from bracketry.plans import league_reports, rating_reports, team_reports
+from bracketry.plans.features import build_team_features, load_feature_inputs
 from conftest import data_dir
 
 
@@ -20,7 +21,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_no_cartesian_product_and_python_only_in_elo(spark):
     folder = data_dir("sf0.001")
-    for df in [team_reports.team_feature_table_report(spark, folder),
+    for df in [build_team_features(*load_feature_inputs(spark, folder)),
                league_reports.top_net_rating_teams(spark, folder),
                rating_reports.request_matchup_ratings(spark, folder)]:
         text = plan(df)
@@ -43,3 +44,8 @@ def test_no_single_partition_windows(spark):
         text = plan(df)
         assert "Window" in text
         assert "SinglePartition" not in text
+
+
+def test_schedule_strength_reads_the_games_once(spark):
+    text = plan(team_reports.schedule_strength_report(spark, data_dir("sf0.001")))
+    assert text.count("FileScan parquet") == 1
