@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word encoded once per Python process.
+"""Token ids of whole texts, with each distinct word encoded once for as long as it keeps coming.
 
 Fits tokenizers whose ids for a word do not depend on the words around it.
 """
@@ -8,13 +8,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 from bracketry.llm.words import Block
 
-#: Words that a process remembers before it starts over.
+#: Beyond so many known words, those that the text at hand lacks are forgotten.
 REMEMBERED = 300_000
 #: Words whose encodings lie in memory together.
 AT_ONCE = 1024
@@ -24,20 +24,26 @@ class WordTokens:
     def __init__(self, encode: Callable[[list[bytes]], list], lower: bool):
         """``encode`` gives the ids of each of some words; ``lower``: A-Z mean the same as a-z."""
         self._encode, self._lower = encode, lower
-        self._forget()
-
-    def _forget(self) -> None:
         self._rows: dict[int, int] = {}
         self._ids, self._starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def _take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, end to end, and how many each has."""
+        sizes = self._starts[rows + 1] - self._starts[rows]
+        base = self._starts[rows] - (np.cumsum(sizes) - sizes)
+        return self._ids[np.repeat(base, sizes) + np.arange(sizes.sum())], sizes
+
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block in order, and how many each word has."""
         starts, ends = block.spans
         distinct, first, words = np.unique(block.word_hashes(self._lower), return_index=True,
                                            return_inverse=True)
-        if len(self._rows) > REMEMBERED:
-            self._forget()
         keys = distinct.tolist()
+        if len(self._rows) > REMEMBERED:
+            kept = [key for key in keys if key in self._rows]
+            self._ids, sizes = self._take(np.array([self._rows[key] for key in kept], np.int64))
+            self._starts = np.concatenate([[0], np.cumsum(sizes)])
+            self._rows = dict(zip(kept, range(len(kept))))
         new = [k for k, key in enumerate(keys) if key not in self._rows]
         if new:
             data = block.data.tobytes()
@@ -47,18 +53,14 @@ class WordTokens:
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self._rows.update(zip((keys[k] for k in new),
                                   range(len(self._starts) - 1, len(self._starts) - 1 + len(new))))
-            self._ids = np.concatenate([self._ids, *(np.asarray(x, np.int32) for x in found)])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.int32,
+                                                               sizes.sum())])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
-        rows = np.fromiter((self._rows[k] for k in keys), np.int64, len(keys))[words]
-        sizes = self._starts[rows + 1] - self._starts[rows]
-        base = self._starts[rows] - (np.cumsum(sizes) - sizes)
-        return self._ids[np.repeat(base, sizes) + np.arange(sizes.sum())], sizes
+        return self._take(np.fromiter((self._rows[k] for k in keys), np.int64, len(keys))[words])
 
 
-@lru_cache(maxsize=1)
 def word_bpe(path: str) -> WordTokens:
-    """A ``tokenizers`` file of lower-cased words whose last token ends in ``</w>``. A Python
-    process loads it once, and later tasks there know the words of earlier ones."""
+    """A ``tokenizers`` file of lower-cased words whose last token ends in ``</w>``."""
     from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
@@ -73,12 +75,17 @@ def word_bpe(path: str) -> WordTokens:
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     spelled = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin[128:]}
 
+    def parts(text: str) -> list[str]:
+        if text.isascii():
+            return [text] if text.isalpha() else split(text)
+        return [part.translate(spelled) for part in split(text)]
+
     def encode(words: list[bytes]) -> list:
         texts = [w.decode(errors="replace") for w in words]
         # Printable Latin-1 is in normal form already, so its parts go straight to the merges.
-        out = [[t.id for part in split(text.lower())
-                for t in model.tokenize(part.translate(spelled))]
-               if text.isprintable() and max(text) < "\u0100" else None for text in texts]
+        out = [[t.id for part in parts(text.lower()) for t in model.tokenize(part)]
+               if text.isprintable() and (text.isascii() or max(text) < "\u0100") else None
+               for text in texts]
         other = [i for i, ids in enumerate(out) if ids is None]
         for k in range(0, len(other), AT_ONCE):
             some = other[k:k + AT_ONCE]
