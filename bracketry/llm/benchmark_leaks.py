@@ -11,9 +11,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bracketry.llm.tables import saved
 from bracketry.llm.words import (BYTE_CODES, LOWER_CODES, Block, blocks, mix, span_hashes,
                                  window_hashes)
 
@@ -48,8 +49,9 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _windows(block: Block, words: np.ndarray, kind: np.ndarray, size: int
-             ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hashes of all runs of ``size`` words, each run's first word, and whether that is a slot.
+             ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Hashes of all runs of ``size`` words, each run's first word, and from which word on their
+    numbers, names and units are slots.
 
     What stands before a word decides whether it is a name or a unit, and a question's first word
     has nothing before it. So a run that starts with a name or unit also comes with the word itself
@@ -62,22 +64,22 @@ def _windows(block: Block, words: np.ndarray, kind: np.ndarray, size: int
     if size < WINDOW:
         hashes, first = window_hashes(words, block.word_offsets, size)
         few = ~enough(first)
-        yield hashes[few], first[few], np.zeros(few.sum(), bool)
+        yield hashes[few], first[few], size
     if size >= LEAST_FIXED:
         coded = np.where(kind > 0, BYTE_CODES[kind.astype(np.uint8)], words)
         rest, second = window_hashes(coded, block.word_offsets, size - 1)
         inside = ~np.isin(second, block.word_offsets)
         rest, first = rest[inside], second[inside] - 1
         good = fixed[first + size] - fixed[first] >= LEAST_FIXED
-        yield mix(rest + coded[first])[good], first[good], kind[first[good]] > 0
+        yield mix(rest + coded[first])[good], first[good], 0
         good = enough(first) & ((kind[first] == NAME) | (kind[first] == UNIT))
-        yield mix(rest[good] + words[first[good]]), first[good], np.zeros(good.sum(), bool)
+        yield mix(rest[good] + words[first[good]]), first[good], 1
 
 
 def templates(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None,
               short: Iterable[int] = ()) -> Iterator[pa.RecordBatch]:
-    """Windows of each text as (id, window, place, value, size): its template hash, its first
-    word's place, the hash of that word if it fills a slot, and its number of words.
+    """Windows of each text as (id, window, place, values, size): its template hash, its first
+    word's place, the hashes of its words (null for those that fill no slot), and how many it has.
 
     With ``bits``, which leaves out windows that no question can have, texts are documents and also
     have windows of the sizes in ``short``. Without, they are questions, and one of fewer than
@@ -107,21 +109,25 @@ def templates(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None,
             sizes = short if bits is not None else np.unique(lengths[(lengths > 0)
                                                                      & (lengths < WINDOW)])
             for size in (WINDOW, *sizes):
-                for hashes, first, slot in _windows(block, words, kind, int(size)):
+                for hashes, first, since in _windows(block, words, kind, int(size)):
                     if bits is not None:
                         at = hashes & np.uint64(FILTER_BITS - 1)
                         bit = (at & np.uint64(7)).astype(np.uint8)
                         good = bits[at >> np.uint64(3)] >> bit & 1 > 0
                     else:
                         good = np.minimum(lengths[owner[first]], WINDOW) == size
-                    hashes, first, slot = hashes[good], first[good], slot[good]
+                    hashes, first = hashes[good], first[good]
                     text = owner[first]
+                    inside = first[:, None] + np.arange(size)
+                    fixed = (kind[inside] == 0) | (np.arange(size) < since)
+                    values = pa.array(mix(words[inside] + kind[inside]).view(np.int64).ravel(),
+                                      mask=fixed.ravel())
                     yield pa.RecordBatch.from_pydict({
                         "id": batch["id"].take(pa.array(block.first + text)),
                         "window": hashes.view(np.int64),
                         "place": first - block.word_offsets[text],
-                        "value": pa.array(mix(words[first] + kind[first]).view(np.int64),
-                                          mask=~slot),
+                        "values": pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(first) + 1) * size, pa.int32()), values),
                         "size": np.full(len(first), size, np.int64)})
 
 
@@ -131,17 +137,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """Documents that hold a benchmark question, as (doc_id, item_id, n_windows, item_windows).
 
     n_windows of the question's item_windows stand in the document, half of them at least, and
-    eight at least or all it has. A window counts only where the slot values on the same
-    alignment fit together: one value of the question stands for one value of the document.
+    eight at least or all it has. They count only where all slot values on the same alignment fit
+    together: one value of the question stands for one value of the document, and the other way round.
     A question of fewer than WINDOW words is one window, so it must stand there as a whole; if it
     has fewer than LEAST_FIXED fixed words, its numbers and names must be the same too. Null and
     empty texts and null ids match nothing; rows that repeat an id count as one text."""
-    schema = "id long, window long, place long, value long, size long"
-    items = benchmark.where(F.col(item_col).isNotNull()).select(
+    schema = "id long, window long, place long, values array<long>, size long"
+    items = saved(benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).mapInArrow(
             templates, schema).select(
         F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"),
-        F.col("value").alias("item_value"), "size").distinct()
+        F.col("values").alias("item_values"), "size").distinct(), "leaks-items")
     # The filter's size is fixed; with a larger benchmark it lets more windows through to the join.
     held = items.select(F.pmod("window", F.lit(FILTER_BITS)).cast("int").alias("bit"),
                         "size").distinct().toPandas()
@@ -150,22 +156,35 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     bits = np.packbits(flags, bitorder="little")
     short = sorted(set(held["size"].tolist()) - {WINDOW})
 
-    found = docs.where(F.col(id_col).isNotNull()).select(
+    found = saved(docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
             lambda x: templates(x, bits, short), schema).select(
-        F.col("id").alias("doc_id"), "window", "place", "value")
-    aligned = found.join(items.drop("size"), "window").withColumn(
-        "shift", F.col("place") - F.col("item_place"))
-    line = ["doc_id", "item_id", "shift"]
-    clash = (aligned.where("item_value is not null").groupBy(*line, "item_value")
-             .agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a != b")
-             .select(*line).distinct())
+        F.col("id").alias("doc_id"), "window", "place", "values"), "leaks-windows")
     counts = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
-    needed = F.greatest(F.ceil(F.col("item_windows") * LEAST_SHARE),
-                        F.least("item_windows", F.lit(8)))
+    counts = counts.withColumn("needed", F.greatest(
+        F.ceil(F.col("item_windows") * LEAST_SHARE), F.least("item_windows", F.lit(8))))
+
+    # Of a question's n windows, a document that has k holds one of the n - k + 1 rarest.
+    common = found.groupBy("window").agg(F.count("*").alias("seen"))
+    rarest = Window.partitionBy("item_id").orderBy("seen", "item_place")
+    first = (items.join(common, "window", "left").groupBy("item_id", "item_place")
+             .agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("seen")).join(counts, "item_id")
+             .withColumn("order", F.row_number().over(rarest))
+             .where(F.col("order") <= F.col("item_windows") - F.col("needed") + 1)
+             .join(items, ["item_id", "item_place"]).select("item_id", "window").distinct())
+    pairs = found.select("doc_id", "window").distinct().join(first, "window").select(
+        "doc_id", "item_id").distinct()
+
+    line = ["doc_id", "item_id", "shift"]
+    aligned = saved(pairs.join(items.drop("size"), "item_id").join(found, ["doc_id", "window"])
+                    .withColumn("shift", F.col("place") - F.col("item_place")), "leaks-aligned")
+    slots = aligned.select(*line, F.inline(F.arrays_zip("item_values", "values"))).where(
+        "item_values is not null and values is not null").distinct()
+    clash = slots.groupBy(*line, "item_values").count().where("count > 1").select(*line).union(
+        slots.groupBy(*line, "values").count().where("count > 1").select(*line)).distinct()
     return (aligned.join(clash, line, "left_anti").groupBy("doc_id", "item_id")
             .agg(F.countDistinct("item_place").alias("n_windows")).join(counts, "item_id")
-            .where(F.col("n_windows") >= needed)
+            .where(F.col("n_windows") >= F.col("needed"))
             .select("doc_id", "item_id", "n_windows", "item_windows"))
 
 

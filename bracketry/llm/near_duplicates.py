@@ -148,10 +148,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that repeat a document with a smaller id."""
+    """The rows of ``docs`` without those that repeat a document with a smaller id, or another row
+    with the same id and text."""
     gone = near_duplicates(docs, id_col, text_col).where("not kept").select(
         F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti").dropDuplicates(
+        [id_col, text_col])
 
 
 def near_duplicates_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Pack tokenised documents into sequences of fixed length by length patterns.
 
-Only the histogram of lengths decides the packing: non-negative least squares fits how often each
-pattern of up to three lengths that fill a sequence exactly should occur. The rounded counts are
-used as far as documents of these lengths last, and best fit places the rest. Documents then find
-their places by length and rank, in parallel.
+Only the histogram of lengths decides the packing. Lengths fall into classes, and non-negative least
+squares fits how often each pattern of two to four classes that fill a sequence should occur. Each
+pattern is used so often, rounded, as long as documents of these classes fill sequences to the last
+token, and best fit places the rest. Documents then find their places by length and rank, in
+parallel.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -24,32 +26,72 @@ from bracketry.llm.words import blocks
 
 SEQUENCE = 2048
 END_ID = 0
-ROUNDS = 150
-
-
-def fit_patterns(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (rows of three lengths, 0 for none) that fill a sequence exactly, and the
-    non-negative repeat counts whose lengths come closest to ``counts`` in squared error."""
-    size = len(counts) - 1
-    have = np.flatnonzero(counts[1:] > 0) + 1
-    a, b = np.meshgrid(np.concatenate([[0], have]), have, indexing="ij")
-    a, b = a[a <= b], b[a <= b]
-    c = size - a - b
-    good = (c >= b) & (counts[np.maximum(c, 0)] > 0)
-    patterns = np.stack([a[good], b[good], c[good]], axis=1)
-    if counts[size]:
-        patterns = np.concatenate([patterns, [[0, 0, size]]])
-    used = (patterns > 0).astype(float)
-
-    def of_lengths(v: np.ndarray) -> np.ndarray:
-        return (v[patterns] * used).sum(axis=1)
-
-    target = of_lengths(counts.astype(float))
-    x = np.ones(len(patterns))
-    for _ in range(ROUNDS if len(x) else 0):
-        made = np.bincount(patterns.ravel(), (used * x[:, None]).ravel(), minlength=size + 1)
-        x *= target / np.maximum(of_lengths(made), 1e-12)
-    return patterns, x
+#: Lengths below a whole sequence fall into so many classes.
+CLASSES = 64
+#: The shortest classes stay out of the patterns, to fill up what best fit leaves open.
+FILLERS = 4
+#: Documents that a pattern has at most.
+PARTS = 4
+
+
+def length_patterns(classes: np.ndarray) -> np.ndarray:
+    """All choices of two to PARTS of the ``classes`` whose middle lengths fill a sequence, as rows of
+    rising class numbers, with -1 for no document."""
+    rows = []
+    for parts in range(2, PARTS + 1):
+        some = [*combinations_with_replacement(classes.tolist(), parts - 1)]
+        heads = np.array(some, int).reshape(len(some), parts - 1)
+        last = CLASSES - (parts + 1) // 2 - heads.sum(axis=1)
+        good = np.isin(last, classes) & (last >= heads.max(axis=1, initial=0))
+        found = np.column_stack([heads, last])[good]
+        rows.append(np.pad(found, ((0, 0), (PARTS - parts, 0)), constant_values=-1))
+    return np.concatenate(rows)
+
+
+def least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The non-negative x for which ``matrix @ x`` comes closest to ``target``.
+
+    Lets columns in one at a time, the steepest first, and lets go of those that would turn
+    negative. So no more columns are used than ``matrix`` has rows."""
+    x = np.zeros(matrix.shape[1])
+    used = np.zeros(len(x), bool)
+    for _ in range(10 * len(target)):
+        slope = np.where(used, 0, matrix.T @ (target - matrix @ x))
+        if slope.max(initial=0) <= 1e-9 * max(1, target.sum()):
+            break
+        used[slope.argmax()] = True
+        while True:
+            best = np.zeros(len(x))
+            best[used] = np.linalg.lstsq(matrix[:, used], target, rcond=None)[0]
+            low = used & (best <= 0)
+            if not low.any():
+                break
+            step = (x[low] / (x[low] - best[low]).clip(1e-300)).min()
+            x += step * (best - x)
+            used &= x > 1e-12 * max(1, target.sum())
+            x[~used] = 0
+        x = best
+    return x
+
+
+def filling(left: np.ndarray, edges: np.ndarray, pattern: list[int]) -> list[int]:
+    """Lengths of a pattern's classes, but for the last one any length, that fill a sequence exactly;
+    common ones first, none if there are no such lengths."""
+    *heads, second, _ = pattern
+    size = len(left) - 1
+    options = []
+    for k in heads:
+        found = edges[k] + np.argsort(-left[edges[k]:edges[k + 1]], kind="stable")
+        options.append(found[left[found] > 0].tolist())
+    for lengths in zip(*options) if heads else [()]:
+        free = size - sum(lengths)
+        b = np.arange(edges[second], min(edges[second + 1], free))
+        pairs = np.minimum(left[b], left[free - b])
+        if len(b) and pairs.max() > 0:
+            found = [*lengths, int(b[pairs.argmax()]), int(free - b[pairs.argmax()])]
+            if all(left[x] >= found.count(x) for x in found):
+                return found
+    return []
 
 
 def plan(counts: np.ndarray) -> np.ndarray:
@@ -67,17 +109,23 @@ def plan(counts: np.ndarray) -> np.ndarray:
         rank[length] += n
         left[length] -= n
 
-    patterns, x = fit_patterns(counts)
-    order = np.argsort(-x, kind="stable")
-    for pattern, want in zip(patterns[order].tolist(), np.floor(x[order]).tolist()):
-        lengths = [p for p in pattern if p]
-        n = int(min(want, *(left[p] // lengths.count(p) for p in lengths), size * left.max()))
-        if n > 0:
+    edges = -(-np.arange(CLASSES + 1) * size // CLASSES)  # where each class of lengths begins
+    in_class = np.bincount(np.arange(size) * CLASSES // size, left[:size], CLASSES)
+    in_class[:FILLERS] = 0
+    patterns = length_patterns(np.flatnonzero(in_class))
+    uses = (patterns[:, :, None] == np.arange(CLASSES)).sum(axis=1).T
+    times = np.rint(least_squares(uses.astype(float), in_class)).astype(np.int64)
+    for pattern, wanted in zip(patterns[times > 0].tolist(), times[times > 0].tolist()):
+        lengths = filling(left, edges, [k for k in pattern if k >= 0])
+        while wanted > 0 and lengths:
+            n = int(min(wanted, *(left[x] // lengths.count(x) for x in lengths)))
             offset = 0
-            for p in lengths:
-                put(p, n, sequences, offset)
-                offset += p
+            for length in lengths:
+                put(length, n, sequences, offset)
+                offset += length
             sequences += n
+            wanted -= n
+            lengths = filling(left, edges, [k for k in pattern if k >= 0])
 
     # Best fit for the rest, longest first: sequences with equal room are kept as ranges.
     room: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]

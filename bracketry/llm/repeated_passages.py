@@ -1,8 +1,9 @@
 """Passages that several documents share, found by content-defined chunks.
 
 A gear rolling hash over the last 16 bytes of a word decides whether a chunk ends there, so the
-cuts depend on the nearby text alone and an insertion shifts none beyond it. Each run of
-``RUN`` chunks is compared by digest across all documents.
+cuts depend on the nearby text alone and an insertion shifts none beyond it. From every cut, the
+chunks up to the first cut at least ``LEAST_WORDS`` on are compared by digest across all documents, so
+every match is a repeated passage by itself.
 """
 
 from __future__ import annotations
@@ -20,10 +21,8 @@ from bracketry.llm.words import LOWER_CODES, SPACE_BYTES, Block, blocks, span_ha
 
 #: One word in so many ends a chunk, on average.
 CHUNK_WORDS = 4
-#: Chunks under one digest.
-RUN = 3
-#: Words that a repeated passage has at least, counted from its first cut to its last. The words
-#: before the first and after the last cut are not seen as repeated, some eight on average.
+#: Words under one digest at least, and so in a repeated passage. The words before its first and after
+#: its last cut are not seen as repeated, some eight on average.
 LEAST_WORDS = 25
 
 #: White space counts as a blank, whatever its kind.
@@ -41,7 +40,8 @@ def gear(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_runs(block: Block) -> tuple[np.ndarray, ...]:
-    """For each run of chunks: its text, digest, first and end byte, first and end word."""
+    """For each cut with enough words after it: its text, the digest of the chunks from there, and
+    their first and end byte, first and end word."""
     starts, ends = block.spans
     if not len(starts):
         return (np.empty(0, np.int64),) * 6
@@ -51,10 +51,9 @@ def chunk_runs(block: Block) -> tuple[np.ndarray, ...]:
     cuts = np.flatnonzero(cut)
     owner = np.searchsorted(block.word_offsets, cuts, "right") - 1
     last = np.searchsorted(cuts, block.word_offsets[owner[:-1] + 1])
-    first = np.searchsorted(cuts, block.word_offsets[owner[:-1]])
-    at = np.arange(len(cuts) - 1)
-    whole = (at + RUN <= last) | (at == first)
-    at, to = at[whole], np.minimum(at + RUN, last)[whole]
+    to = np.searchsorted(cuts, cuts[:-1] + LEAST_WORDS)
+    at = np.flatnonzero(to <= last)
+    to = to[at]
     a, b = cuts[at], cuts[to]
     text = owner[at]
     digest = span_hashes(block.word_hashes(), a, b).view(np.int64)
@@ -91,8 +90,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id",
     """Every passage of LEAST_WORDS words or more that also stands in another document.
 
     Returns (doc_id, first_doc_id, is_repeat, start_byte, end_byte, start_word, end_word), one row
-    per maximal passage. first_doc_id is the smallest id that has a part of it; is_repeat is
-    false for that document itself. Words are compared with A-Z lower-cased, the white space
+    per stretch of passages that touch or overlap. Each of them stands in another document as a whole.
+    first_doc_id is the smallest id that has one of them; is_repeat is false for that document
+    itself. Words are compared with A-Z lower-cased, the white space
     between them is not. Offsets count from the start of the text in UTF-8. Null, empty and
     short texts have no rows, nor do rows with a null id; rows that repeat an id count as one
     document."""
@@ -114,7 +114,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id",
             .agg(F.min("first_doc_id").alias("first_doc_id"),
                  *[F.min(c).alias(c) for c in ("start_byte", "start_word")],
                  *[F.max(c).alias(c) for c in ("end_byte", "end_word")])
-            .where(F.col("end_word") - F.col("start_word") >= LEAST_WORDS)
             .select("doc_id", "first_doc_id", "is_repeat", "start_byte", "end_byte",
                     "start_word", "end_word"))
 
@@ -137,20 +136,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with every repeated passage cut from all documents but the first that has it.
     Columns stay as they are; ``length_col``, if given, gets the new number of characters.
     Documents of which only white space would stay are left out."""
-    gone = repeated_passages(docs, id_col, text_col).where("is_repeat").groupBy(
-        F.col("doc_id").alias("_doc")).agg(
-            F.collect_list(F.struct("start_byte", "end_byte")).alias("_gaps"))
-    joined = docs.join(gone, docs[id_col] == gone["_doc"], "left")
-    gaps = F.col("_gaps")
-    text = F.col(text_col)
+    gone = repeated_passages(docs, id_col, text_col).where("is_repeat").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start_byte", "end_byte")).alias("gaps"))
+    # The row travels as one column, so that its names can't clash with others here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(gone, F.col("row")[id_col] == gone["doc_id"], "left")
+    old, gaps = F.col("row")[text_col], F.col("gaps")
     # Only changed texts go through Python; one pass over the join, so texts are shuffled once.
-    cut = joined.withColumn(text_col, F.when(gaps.isNull(), text).otherwise(
-        _without(F.when(gaps.isNotNull(), text), gaps)))
-    cut = cut.where(gaps.isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
+    cut = joined.withColumn("text", F.when(gaps.isNull(), old).otherwise(
+        _without(F.when(gaps.isNotNull(), old), gaps)))
+    cut = cut.where(gaps.isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {text_col: F.col("text")}
     if length_col:
-        cut = cut.withColumn(length_col, F.when(gaps.isNull(), F.col(length_col)).otherwise(
-            F.length(text_col).cast(docs.schema[length_col].dataType)))
-    return cut.select(*docs.columns)
+        new[length_col] = F.when(gaps.isNull(), F.col("row")[length_col]).otherwise(
+            F.length("text").cast(docs.schema[length_col].dataType))
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def repeated_passages_report(spark: SparkSession, sf_dir: str) -> DataFrame:
