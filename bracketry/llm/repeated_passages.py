@@ -28,7 +28,8 @@ LEAST_WORDS = 25
 #: White space counts as a blank, whatever its kind.
 _GEAR = np.where(SPACE_BYTES, LOWER_CODES[0x20], LOWER_CODES) >> np.uint64(48)
 
-_SPAN = "start_byte int, end_byte int, start_word int, end_word int"
+#: Two numbers below 2 ** 32 travel as one, which halves what a place takes in a shuffle.
+_LOW = (1 << 32) - 1
 
 
 def gear(data: np.ndarray) -> np.ndarray:
@@ -78,11 +79,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
-            text, digest, *span = chunk_runs(block)
-            names = ["start_byte", "end_byte", "start_word", "end_word"]
+            text, digest, start_byte, end_byte, start_word, end_word = chunk_runs(block)
             yield pa.RecordBatch.from_pydict({
                 "digest": digest, "doc_id": batch["doc_id"].take(pa.array(block.first + text)),
-                **{n: x.astype(np.int32) for n, x in zip(names, span)}})
+                "start": start_byte << 32 | start_word,
+                "size": end_byte - start_byte << 32 | end_word - start_word})
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id",
@@ -92,18 +93,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id",
     Returns (doc_id, first_doc_id, is_repeat, start_byte, end_byte, start_word, end_word), one row
     per stretch of passages that touch or overlap. Each of them stands in another document as a whole.
     first_doc_id is the smallest id that has one of them; is_repeat is false for that document
-    itself. Words are compared with A-Z lower-cased, the white space
-    between them is not. Offsets count from the start of the text in UTF-8. Null, empty and
-    short texts have no rows, nor do rows with a null id; rows that repeat an id count as one
-    document."""
+    itself. Words are compared with A-Z lower-cased, the white space between them is not. Offsets count
+    from the start of the text in UTF-8. Null, empty and short texts have no rows, nor do rows with a
+    null id; rows that repeat an id count as one document."""
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     shared = (texts.mapInArrow(_digests, "digest long, doc_id long").groupBy("digest")
               .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
               .where("last > first_doc_id").drop("last"))
-    places = (texts.mapInArrow(_places, f"digest long, doc_id long, {_SPAN}")
+    end = F.col("start") + F.col("size")
+    places = (texts.mapInArrow(_places, "digest long, doc_id long, start long, size long")
               .join(shared.hint("merge"), "digest")
-              .withColumn("is_repeat", F.col("first_doc_id") < F.col("doc_id")))
+              .select("doc_id", "first_doc_id", (F.col("first_doc_id") < F.col("doc_id")).alias(
+                  "is_repeat"), *[x.cast("int").alias(f"{edge}_{unit}")
+                                  for edge, at in (("start", F.col("start")), ("end", end))
+                                  for unit, x in (("byte", F.shiftright(at, 32)),
+                                                  ("word", at.bitwiseAND(F.lit(_LOW))))]))
     before = Window.partitionBy("doc_id", "is_repeat").orderBy("start_word", "end_word")
     fresh = F.coalesce(F.col("start_word") > F.max("end_word").over(
         before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
