@@ -24,7 +24,7 @@ from bracketry.llm.words import Block, blocks
 #: has whole syllables and words of Latin and Cyrillic, and of the others single letters or bytes.
 #: The entropy of letters stays the same however long a text is, so its share falls with the length.
 BANDS = {
-    "latin": (1.4, 8.0, 0.10, 0.68), "greek": (0.6, 4.0, 0.10, 0.40),
+    "latin": (1.4, 8.0, 0.10, 0.68), "latin with marks": (0.9, 8.0, 0.20, 0.68), "greek": (0.6, 4.0, 0.10, 0.40),
     "cyrillic": (1.2, 8.0, 0.10, 0.60), "armenian": (0.6, 4.0, 0.35, 0.40),
     "hebrew": (0.6, 4.0, 0.10, 0.38), "arabic": (0.7, 4.0, 0.15, 0.40),
     "devanagari": (0.5, 4.0, 0.30, 0.40), "bengali": (0.5, 4.0, 0.40, 0.40),
@@ -33,8 +33,9 @@ BANDS = {
     "hangul": (0.4, 4.0, 0.60, 0.45), "kana": (0.45, 4.0, 0.40, 0.45),
     "han": (0.45, 4.0, 0.40, 0.45), "other": (0.25, 8.0, 0.95, 0.38)}
 #: First and last characters of each script; other characters of one or two bytes count as latin.
+#: Vietnamese, Yoruba and others put marks on letters for which the vocabulary has bytes only.
 SCRIPTS = {
-    "latin": [(0x1E00, 0x1EFF)], "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
+    "latin": [], "latin with marks": [(0x1E00, 0x1EFF)], "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "cyrillic": [(0x400, 0x52F)], "armenian": [(0x530, 0x58F)], "hebrew": [(0x590, 0x5FF)],
     "arabic": [(0x600, 0x6FF), (0x750, 0x77F)], "devanagari": [(0x900, 0x97F)],
     "bengali": [(0x980, 0x9FF)], "tamil": [(0xB80, 0xBFF)], "thai": [(0xE00, 0xE7F)],
@@ -57,6 +58,8 @@ def _script_table() -> np.ndarray:
 
 
 _SCRIPT_OF = _script_table()
+#: Least share of such letters in a text that counts as latin with marks.
+LEAST_MARKED = 0.05
 
 
 def scripts(block: Block, chars: np.ndarray) -> np.ndarray:
@@ -69,6 +72,9 @@ def scripts(block: Block, chars: np.ndarray) -> np.ndarray:
     counts = np.bincount(owner * len(SCRIPTS) + found, minlength=len(block) * len(SCRIPTS))
     counts = counts.reshape(len(block), len(SCRIPTS))
     counts[:, 0] += chars - counts.sum(1)
+    latin = counts[:, 0] + counts[:, 1]
+    marked = counts[:, 1] > LEAST_MARKED * latin
+    counts[:, 0], counts[:, 1] = np.where(marked, 0, latin), np.where(marked, latin, 0)
     return counts.argmax(1)
 
 

@@ -399,3 +399,13 @@ def test_urls_follow_the_longest_rule(spark):
     lambda d: filter_urls(d, id_col="doc_id", url_col="text")])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_letters_with_marks_have_their_own_band(spark):
+    """Ordinary sentences and made-up junk in the same letters."""
+    good = ["Sáng nay trời mưa rất to nên tôi ở nhà đọc sách và uống trà. Mẹ tôi nấu cơm với cá và rau.",
+            "Ní ọjọ́ kan, ọmọdékùnrin kan lọ sí ọjà láti ra ẹja àti ẹ̀fọ́ fún ìyá rẹ̀. Ó pàdé ọ̀rẹ́ rẹ̀."]
+    junk = ["ẩ1ẫ#ặ$ ếề%ể ễệ&ỉ ịọ*ỏ ốồ(ổ ỗộ)ớ ờở_ỡ ợụ+ủ ứừ=ử ữự~ỳ ỵỷ^ỹ Ạạ|Ảả Ấấ<Ầầ Ẩẩ>Ẫẫ",
+            "xK9 qZ7w vB2nM jH4 pL0x rT8y gF5d sW1q aE3z cV6b uN9m iO2k"]
+    rows = spark.createDataFrame([*enumerate(good + junk)], "doc_id long, text string")
+    assert {r.doc_id for r in token_fertility(rows).collect() if r.kept} == {0, 1}
