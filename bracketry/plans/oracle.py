@@ -498,6 +498,41 @@ FROM g JOIN f a ON (a.League, a.Season, a.DayNum, a.TeamID) = (g.League, g.Seaso
 JOIN f b ON (b.League, b.Season, b.DayNum, b.TeamID) = (g.League, g.Season, g.DayNum, Team2)"""
 
 
+# How often the team that a rating system ranked better before a game won it.
+RANKING_SYSTEM_ACCURACY_SQL = f"""WITH g AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT League, Season, DayNum, WTeamID, LTeamID, false AS Post FROM regular_compact WHERE {VALID}
+    UNION ALL SELECT League, Season, DayNum, WTeamID, LTeamID, true FROM tourney_compact)),
+r AS (SELECT Season, TeamID, SystemName, RankingDayNum AS Day, min(OrdinalRank) AS Rank
+      FROM ordinal_ranks WHERE OrdinalRank IS NOT NULL GROUP BY ALL),
+w AS (SELECT id, SystemName, arg_max(Rank, Day) AS Rank FROM g JOIN r
+      ON g.Season = r.Season AND WTeamID = TeamID AND Day < DayNum GROUP BY ALL),
+l AS (SELECT id, SystemName, arg_max(Rank, Day) AS Rank FROM g JOIN r
+      ON g.Season = r.Season AND LTeamID = TeamID AND Day < DayNum GROUP BY ALL),
+s AS (SELECT League, w.SystemName, Post, CASE WHEN w.Rank < l.Rank THEN 1.0 WHEN w.Rank = l.Rank THEN 0.5
+             ELSE 0.0 END AS Score
+      FROM g JOIN w USING (id) JOIN l ON l.id = w.id AND l.SystemName = w.SystemName)
+SELECT League, SystemName, count(*) AS Games, {_r("avg(Score)", "Accuracy")},
+  count(*) FILTER (Post) AS PostGames, {_r("avg(Score) FILTER (Post)", "PostAccuracy")}
+FROM s GROUP BY League, SystemName"""
+
+_RESULT_COLUMNS = ["League", "Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore", "WLoc",
+                   "NumOT"]
+_VENUE = "CASE WHEN WLoc IN ('H', 'A', 'N') THEN WLoc END"
+
+# Both result feeds as one row per game.
+REPAIRED_RESULTS_SQL = f"""WITH
+c AS (SELECT DISTINCT ON (GameSeq) * REPLACE ({_VENUE} AS WLoc)
+      FROM regular_compact),
+d AS (SELECT DISTINCT ON (GameSeq) * REPLACE ({_VENUE} AS WLoc)
+      FROM regular_detailed),
+m AS (SELECT GameSeq, {", ".join(f"coalesce(c.{x}, d.{x}) AS {x}" for x in _RESULT_COLUMNS)},
+        coalesce(greatest({", ".join(f'd."{s}{x}"' for s in "WL" for x in BOX_STATS)}) > 0, false)
+          AS HasBox
+      FROM c FULL JOIN d USING (GameSeq))
+SELECT * FROM m WHERE League IS NOT NULL AND {VALID}"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name -> DuckDB SQL for every report with an exact SQL statement."""
     return {
@@ -551,5 +586,7 @@ def oracle_queries() -> dict[str, str]:
         "elo_histogram": ELO_HISTOGRAM_SQL,
         "elo_calibration": ELO_CALIBRATION_SQL,
         "pythagorean_wins": PYTHAGOREAN_WINS_SQL,
+        "ranking_system_accuracy": RANKING_SYSTEM_ACCURACY_SQL,
+        "repaired_results": REPAIRED_RESULTS_SQL,
         "ranking_system_agreement": RANKING_SYSTEM_AGREEMENT_SQL,
     }

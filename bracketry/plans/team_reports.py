@@ -16,7 +16,7 @@ from bracketry.operators.games import (GAME_KEYS, efficiency_ratings,
                                        rebound_turnover_rates, shooting_rates,
                                        team_game_metrics, team_game_unpivot)
 from bracketry.operators.season import (TEAM_SEASON, consensus_rank, last_n_games,
-                                        ranking_snapshot, recent_form, schedule_strength,
+                                        rank_before, rank_histories, ranking_snapshot, recent_form, schedule_strength,
                                         season_aggregates, team_season_summary)
 from bracketry.plans.common import round_doubles
 from bracketry.plans.features import team_feature_table as _build_feature_table
@@ -184,3 +184,23 @@ def opponent_adjusted_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     Games without a recorded box score (no field-goal attempts on either side) don't count."""
     games = load_games(spark, folder, "regular_detailed").where("WFGA != 0 or LFGA != 0")
     return round_doubles(opponent_adjusted(_rated(games)), 9)
+
+
+def ranking_system_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league and rating system: games before which it had ranked both teams, and how often the
+    better-ranked one won (half for equal ranks), over all games and in the postseason."""
+    keys = ["League", "Season", "DayNum", "WTeamID", "LTeamID"]
+    games = load_games(spark, folder, "regular_compact").select(*keys, F.lit(False).alias("Post"))
+    games = games.union(read_table(spark, folder, "tourney_compact").select(*keys, F.lit(True)))
+    ranks = rank_histories(read_table(spark, folder, "ordinal_ranks"))
+    for side in ("W", "L"):
+        own = ranks.withColumnRenamed("TeamID", f"{side}TeamID")
+        on = ["Season", f"{side}TeamID", *(["SystemName"] if side == "L" else [])]
+        games = games.join(own, on).withColumn(f"{side}Rank", rank_before("history", "DayNum"))
+        games = games.where(f"{side}Rank is not null").drop("history")
+    score = (F.when(F.col("WRank") < F.col("LRank"), 1.0).when(F.col("WRank") == F.col("LRank"), 0.5)
+             .otherwise(0.0))
+    return round_doubles(games.withColumn("Score", score).groupBy("League", "SystemName").agg(
+        F.count("*").alias("Games"), F.avg("Score").alias("Accuracy"),
+        F.count_if("Post").alias("PostGames"),
+        F.avg(F.when(F.col("Post"), F.col("Score"))).alias("PostAccuracy")))
