@@ -11,9 +11,10 @@ import glob
 import os
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from bracketry.operators.model import (MedianImputer, MedianImputerModel, ModelConfig,
-                                       brier_score, clip_probability)
+                                       brier_score, clip_probability, fit_win_model)
 from bracketry.plans.forecast import run_forecast
 from conftest import data_dir
 
@@ -103,3 +104,17 @@ def test_prediction_file_is_sorted_in_its_one_task(spark, scratch_dir):
                                      "ID string, Pred double").repartition(7)
     write_predictions(shuffled, os.path.join(scratch_dir, "preds"))
     assert [r.ID for r in read_predictions(spark, os.path.join(scratch_dir, "preds")).collect()] == ids
+
+
+def test_trees_grow_on_as_few_partitions_as_the_rows_need(spark, monkeypatch):
+    seen, fit = [], GBTClassifier._fit
+
+    def spy(self, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", spy)
+    for games in (300, 25_000):
+        rows = spark.range(0, games, 1, 40).selectExpr("double(id % 7) AS x", "int(id % 2) AS Target")
+        fit_win_model(rows, ["x"], ModelConfig(max_iter=1))
+    assert seen == [(1, 300), (3, 25_000)]
