@@ -29,7 +29,6 @@ from bracketry.operators.model import (ModelConfig, brier_score, clip_probabilit
                                        fit_win_model, model_inputs, predict_win_probability)
 from bracketry.plans.features import (FEATURE_COLUMNS, build_team_features,
                                       load_feature_inputs, persist_table)
-from bracketry.session import checkpoint_root
 from bracketry.sources.tables import read_table, reject_null_keys, write_predictions
 
 log = logging.getLogger("bracketry.forecast")
@@ -51,13 +50,6 @@ def scoring_matchups(features: DataFrame, requests: DataFrame) -> DataFrame:
                          features, FEATURE_COLUMNS)
 
 
-def _small_and_cached(df: DataFrame) -> DataFrame:
-    """Training matchups are one row per postseason game: few rows, many columns. Adaptive
-    execution merges them into few cached partitions, so each boosting round is a handful of short
-    tasks."""
-    return df.hint("rebalance").cache()
-
-
 @dataclass
 class LeagueFit:
     league: str
@@ -156,10 +148,8 @@ def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
                    leagues=FLAGSHIP_LEAGUES) -> ForecastInputs:
     """Read the tables, persist the feature table, and build training and scoring matchups.
 
-    Also makes sure the session has a checkpoint folder, which the boosting rounds use to cut
-    their lineage every ten trees.
+    The training matchups are persisted too, as every fit reads them several times.
     """
-    checkpoint_root(spark)
     detailed, compact, ranks = load_feature_inputs(spark, folder)
     wanted = F.col("League").isin(list(leagues))
     detailed, compact = detailed.filter(wanted), compact.filter(wanted)
@@ -169,7 +159,8 @@ def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
     requests = reject_null_keys(read_table(spark, folder, "matchup_requests"),
                                 "matchup_requests")
     matchups = training_matchups(features, tourney.filter(F.col("League").isin(list(leagues))))
-    return ForecastInputs(features, _small_and_cached(matchups),
+    return ForecastInputs(features,
+                          persist_table(matchups, os.path.join(work_path, "training_matchups")),
                           scoring_matchups(features, requests))
 
 
@@ -198,5 +189,4 @@ def run_forecast(spark: SparkSession, folder: str, out_path: str, work_path: str
     scored = score_requests(fits, inputs.scoring)
     preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))
     write_predictions(preds, out_path)
-    inputs.matchups.unpersist()
     return ForecastResult(preds, validation, fits)
