@@ -66,3 +66,13 @@ def test_all_null_ranks_give_null(spark):
     ranks = spark.createDataFrame([(2020, 133, "A", 1101, None)], RANK_DDL)
     r = consensus_rank(ranking_snapshot(ranks)).first()
     assert r["OrdinalMeanRank"] is None and r["OrdinalMedianRank"] is None
+
+
+def test_rank_periods_reach_to_the_next_published_day(spark):
+    from bracketry.operators.season import rank_periods
+    rows = [(2020, 7, "A", 10, 5), (2020, 7, "A", 10, 3), (2020, 7, "A", 10, 3), (2020, 7, "A", 20, 8),
+            (2020, 7, "A", 15, None), (2020, 7, "B", 12, 1)]
+    ranks = spark.createDataFrame(
+        rows, "Season int, TeamID long, SystemName string, RankingDayNum int, OrdinalRank int")
+    found = sorted((r.SystemName, r.Rank, r.Since, r.Until) for r in rank_periods(ranks).collect())
+    assert found == [("A", 3, 10, 20), ("A", 8, 20, 2 ** 31 - 1), ("B", 1, 12, 2 ** 31 - 1)]
