@@ -27,6 +27,7 @@ from bracketry.operators.matchups import (HOLDOUT_CUTOFFS, canonical_matchups,
                                           parse_matchup_id, route_league)
 from bracketry.operators.model import (ModelConfig, brier_score, clip_probability,
                                        fit_win_model, model_inputs, predict_win_probability)
+from bracketry.operators.season import ranks_of_teams
 from bracketry.plans.features import (FEATURE_COLUMNS, build_team_features,
                                       load_feature_inputs, persist_table)
 from bracketry.sources.tables import read_table, reject_null_keys, write_predictions
@@ -153,7 +154,7 @@ def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
     detailed, compact, ranks = load_feature_inputs(spark, folder)
     wanted = F.col("League").isin(list(leagues))
     detailed, compact = detailed.filter(wanted), compact.filter(wanted)
-    features = persist_table(build_team_features(detailed, compact, ranks),
+    features = persist_table(build_team_features(detailed, compact, ranks_of_teams(ranks, detailed)),
                              os.path.join(work_path, "team_features"))
     tourney = reject_null_keys(read_table(spark, folder, "tourney_compact"), "tourney_compact")
     requests = reject_null_keys(read_table(spark, folder, "matchup_requests"),
@@ -164,6 +165,21 @@ def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
                           scoring_matchups(features, requests))
 
 
+def fit_and_score(inputs: ForecastInputs, work_path: str, config: ModelConfig,
+                  leagues=FLAGSHIP_LEAGUES, cutoffs: dict[str, int] = HOLDOUT_CUTOFFS,
+                  validate: bool = True) -> tuple[dict[str, LeagueFit], DataFrame]:
+    """Fit the leagues' models and score every request: the fits and :func:`score_requests`.
+
+    Fits leave most of the cluster idle, so the requests are joined to their features and stored
+    meanwhile. Each league's scoring then reads the stored rows instead of joining them again.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        stored = pool.submit(persist_table, inputs.scoring,
+                             os.path.join(work_path, "scoring_matchups"))
+        fits = fit_leagues(inputs.matchups, config, leagues, cutoffs, validate)
+        return fits, score_requests(fits, stored.result())
+
+
 @dataclass
 class ForecastResult:
     predictions: DataFrame

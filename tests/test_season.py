@@ -76,3 +76,12 @@ def test_rank_periods_reach_to_the_next_published_day(spark):
         rows, "Season int, TeamID long, SystemName string, RankingDayNum int, OrdinalRank int")
     found = sorted((r.SystemName, r.Rank, r.Since, r.Until) for r in rank_periods(ranks).collect())
     assert found == [("A", 3, 10, 20), ("A", 8, 20, 2 ** 31 - 1), ("B", 1, 12, 2 ** 31 - 1)]
+
+
+def test_ranks_of_teams_keep_every_rank_of_those_that_play(spark):
+    from bracketry.operators.season import ranks_of_teams
+    games = spark.createDataFrame([(1, 2), (1, 2), (3, 1)], "WTeamID long, LTeamID long")
+    ranks = spark.createDataFrame([(1, 10), (1, 10), (2, 20), (3, 30), (4, 40)],
+                                  "TeamID long, OrdinalRank int")
+    kept = ranks_of_teams(ranks, games).select("TeamID", "OrdinalRank").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, 10), (1, 10), (2, 20), (3, 30)]
