@@ -15,7 +15,7 @@ from bracketry.operators.games import team_game_metrics
 from bracketry.operators.season import (RECENT_FORM, SEASON_AGGREGATES, TEAM_SEASON,
                                         consensus_rank, ranking_snapshot, recent_form,
                                         schedule_strength, team_season_summary)
-from bracketry.sources.tables import load_games, read_table, reject_null_keys
+from bracketry.sources.tables import read_tables, reject_null_keys, valid_games
 
 SUMMARY_COLUMNS = [name for name, _, _ in SEASON_AGGREGATES] + ["Losses"]
 RANK_COLUMNS = ["OrdinalMeanRank", "OrdinalMedianRank"]
@@ -49,10 +49,10 @@ def build_team_features(detailed: DataFrame, compact: DataFrame,
 
 def load_feature_inputs(spark: SparkSession, folder: str, fmt: str = "parquet"):
     """Read the three inputs of the feature table: valid detailed and compact games, ranks."""
-    detailed = load_games(spark, folder, "regular_detailed", fmt)
-    compact = load_games(spark, folder, "regular_compact", fmt)
-    ranks = reject_null_keys(read_table(spark, folder, "ordinal_ranks", fmt), "ordinal_ranks")
-    return detailed, compact, ranks
+    tables = read_tables(spark, folder, "regular_detailed", "regular_compact", "ordinal_ranks",
+                         fmt=fmt)
+    return (valid_games(tables["regular_detailed"]), valid_games(tables["regular_compact"]),
+            reject_null_keys(tables["ordinal_ranks"], "ordinal_ranks"))
 
 
 def persist_table(df: DataFrame, path: str) -> DataFrame:

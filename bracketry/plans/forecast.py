@@ -30,7 +30,7 @@ from bracketry.operators.model import (ModelConfig, brier_score, clip_probabilit
 from bracketry.operators.season import ranks_of_teams
 from bracketry.plans.features import (FEATURE_COLUMNS, build_team_features,
                                       load_feature_inputs, persist_table)
-from bracketry.sources.tables import read_table, reject_null_keys, write_predictions
+from bracketry.sources.tables import read_tables, reject_null_keys, write_predictions
 
 log = logging.getLogger("bracketry.forecast")
 
@@ -156,19 +156,18 @@ def prepare_inputs(spark: SparkSession, folder: str, work_path: str,
     detailed, compact = detailed.filter(wanted), compact.filter(wanted)
     features = persist_table(build_team_features(detailed, compact, ranks_of_teams(ranks, detailed)),
                              os.path.join(work_path, "team_features"))
-    tourney = reject_null_keys(read_table(spark, folder, "tourney_compact"), "tourney_compact")
-    requests = reject_null_keys(read_table(spark, folder, "matchup_requests"),
-                                "matchup_requests")
+    tourney, requests = (reject_null_keys(table, name) for name, table in
+                         read_tables(spark, folder, "tourney_compact", "matchup_requests").items())
     matchups = training_matchups(features, tourney.filter(F.col("League").isin(list(leagues))))
     return ForecastInputs(features,
                           persist_table(matchups, os.path.join(work_path, "training_matchups")),
                           scoring_matchups(features, requests))
 
 
-def fit_and_score(inputs: ForecastInputs, work_path: str, config: ModelConfig,
-                  leagues=FLAGSHIP_LEAGUES, cutoffs: dict[str, int] = HOLDOUT_CUTOFFS,
-                  validate: bool = True) -> tuple[dict[str, LeagueFit], DataFrame]:
-    """Fit the leagues' models and score every request: the fits and :func:`score_requests`.
+def fit_and_store_requests(inputs: ForecastInputs, work_path: str, config: ModelConfig,
+                           leagues=FLAGSHIP_LEAGUES, cutoffs: dict[str, int] = HOLDOUT_CUTOFFS,
+                           validate: bool = True) -> tuple[dict[str, LeagueFit], DataFrame]:
+    """The leagues' fits and the requests with their features, for :func:`score_requests`.
 
     Fits leave most of the cluster idle, so the requests are joined to their features and stored
     meanwhile. Each league's scoring then reads the stored rows instead of joining them again.
@@ -177,7 +176,7 @@ def fit_and_score(inputs: ForecastInputs, work_path: str, config: ModelConfig,
         stored = pool.submit(persist_table, inputs.scoring,
                              os.path.join(work_path, "scoring_matchups"))
         fits = fit_leagues(inputs.matchups, config, leagues, cutoffs, validate)
-        return fits, score_requests(fits, stored.result())
+        return fits, stored.result()
 
 
 @dataclass
@@ -193,16 +192,20 @@ def run_forecast(spark: SparkSession, folder: str, out_path: str, work_path: str
     """Run the whole forecast and write ``out_path`` as one ``ID,Pred`` CSV sorted by ID.
 
     The holdout report (League, Games, Brier) is logged and written as CSV to
-    ``{work_path}/holdout_brier``; the feature table stays in ``{work_path}/team_features``.
+    ``{work_path}/holdout_brier``; the feature table stays in ``{work_path}/team_features``, and the
+    requests with their features in ``{work_path}/scoring_matchups``.
     """
     inputs = prepare_inputs(spark, folder, work_path, leagues)
-    fits = fit_leagues(inputs.matchups, config, leagues, cutoffs, validate=True)
+    fits, requests = fit_and_store_requests(inputs, work_path, config, leagues, cutoffs)
     validation = spark.createDataFrame(
         [(f.league, f.valid_games, f.brier) for f in fits.values() if f.brier is not None],
         "League string, Games bigint, Brier double")
-    (validation.coalesce(1).write.mode("errorifexists").option("header", True)
-     .csv(os.path.join(work_path, "holdout_brier")))
-    scored = score_requests(fits, inputs.scoring)
-    preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))
-    write_predictions(preds, out_path)
+    report = validation.coalesce(1).write.mode("errorifexists").option("header", True)
+    # The short report is written while the requests are scored.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        written = pool.submit(report.csv, os.path.join(work_path, "holdout_brier"))
+        scored = score_requests(fits, requests)
+        preds = clip_probability(scored.select("ID", F.col("Probability").alias("Pred")))
+        write_predictions(preds, out_path)
+        written.result()
     return ForecastResult(preds, validation, fits)

@@ -76,6 +76,14 @@ def test_small_forecast_end_to_end(spark, scratch_dir):
     assert len(w.inputs) <= 105 and len(result.fits["M"].inputs) <= 111
 
 
+def test_forecast_scores_the_requests_stored_during_the_fits(spark, scratch_dir):
+    work = os.path.join(scratch_dir, "stored-work")
+    result = run_forecast(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "stored-preds"), work,
+                          ModelConfig(max_iter=1))
+    assert result.predictions.inputFiles()
+    assert all("/scoring_matchups/" in file for file in result.predictions.inputFiles())
+
+
 def test_command_line_run(spark, scratch_dir, capsys):
     from bracketry.__main__ import main
     out = os.path.join(scratch_dir, "cli-preds")
